@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stayline.config import DEFAULT, Settings
 from stayline.functions.exprs import is_visit
-from stayline.operators import lifecycle
+from stayline.operators import kpis, lifecycle
 from stayline.sources.raw import Sources
 
 
@@ -65,3 +65,8 @@ class Layers:
     @cached_property
     def events(self) -> DataFrame:
         return lifecycle.spell_outcomes(self.spells, self.settings, cutoff=self.cutoff)
+
+    @cached_property
+    def kpis(self) -> DataFrame:
+        return kpis.member_kpis(self.scoped_members, self.spells, self.events, self.visits,
+                                self.receivables, self.settings)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from stayline.plans import lifecycle_jobs as L
+from stayline.plans import warehouse_jobs as W
 
 JOBS = {
     "classified_contracts": L.classified_contracts,
@@ -27,4 +28,21 @@ JOBS = {
     "sample_size_estimate": L.sample_size_estimate,
     "approx_spell_quantiles": L.approx_spell_quantiles,
     "data_freshness": L.data_freshness,
+    "warehouse_build": W.warehouse_build,
+    "member_spell_metrics": W.member_spell_metrics,
+    "member_revenue_metrics": W.member_revenue_metrics,
+    "member_age_bands": W.member_age_bands,
+    "branch_kpi_summary": W.branch_kpi_summary,
+    "inactivity_alerts": W.inactivity_alerts,
+    "status_crosscheck": W.status_crosscheck,
+    "active_members_by_branch": W.active_members_by_branch,
+    "receivable_coverage": W.receivable_coverage,
+    "kpi_null_profile": W.kpi_null_profile,
+    "absence_buckets": W.absence_buckets,
+    "visit_coverage": W.visit_coverage,
+    "entry_type_profile": W.entry_type_profile,
+    "top_block_reasons": W.top_block_reasons,
+    "calendar_gaps": W.calendar_gaps,
+    "hourly_visits": W.hourly_visits,
+    "approx_branch_visitors": W.approx_branch_visitors,
 }
