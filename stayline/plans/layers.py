@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from stayline.config import DEFAULT, Settings
 from stayline.functions.exprs import is_visit
-from stayline.operators import kpis, lifecycle
+from stayline.operators import features as FT
+from stayline.operators import kpis, lifecycle, samples
 from stayline.sources.raw import Sources
 
 
@@ -70,3 +71,42 @@ class Layers:
     def kpis(self) -> DataFrame:
         return kpis.member_kpis(self.scoped_members, self.spells, self.events, self.visits,
                                 self.receivables, self.settings)
+
+    # --- point-in-time samples ------------------------------------------------
+
+    @cached_property
+    def spine(self) -> DataFrame:
+        """Labelled training spine, one row per (member_id, reference_date)."""
+        return samples.sample_spine(self.events, self.spells, self.members, self.settings)
+
+    @cached_property
+    def visit_days(self) -> DataFrame:
+        return FT.visit_days(self.visits)
+
+    def features_for(self, spine: DataFrame) -> dict[str, DataFrame]:
+        """The five feature groups of ``spine``, each keyed by (member_id, reference_date)."""
+        stats = FT.visit_window_stats(spine, self.visit_days)
+        visit = FT.visit_features(spine, stats)
+        return {
+            "visit": visit,
+            "habits": FT.visit_habits(spine, stats),
+            "tenure": FT.tenure_features(spine, self.members, self.contracts, self.events),
+            "payment": FT.payment_features(spine, self.receivables),
+            "context": FT.context_features(spine, self.members, self.events, visit),
+        }
+
+    def with_features(self, spine: DataFrame) -> DataFrame:
+        """``spine`` with all 29 model features joined on (member_id, reference_date)."""
+        out = spine
+        for group in self.features_for(spine).values():
+            out = out.join(group, FT.KEY, "left")
+        return out
+
+    @cached_property
+    def sample_features(self) -> dict[str, DataFrame]:
+        return self.features_for(self.spine)
+
+    @cached_property
+    def samples(self) -> DataFrame:
+        """The training samples: spine, labels and all model features."""
+        return self.with_features(self.spine)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from stayline.plans import lifecycle_jobs as L
+from stayline.plans import sample_jobs as S
 from stayline.plans import warehouse_jobs as W
 
 JOBS = {
@@ -45,4 +46,21 @@ JOBS = {
     "calendar_gaps": W.calendar_gaps,
     "hourly_visits": W.hourly_visits,
     "approx_branch_visitors": W.approx_branch_visitors,
+    "training_sample_build": S.training_sample_build,
+    "sample_visit_features": S.sample_visit_features,
+    "sample_visit_habits": S.sample_visit_habits,
+    "sample_tenure_features": S.sample_tenure_features,
+    "sample_payment_features": S.sample_payment_features,
+    "sample_context_features": S.sample_context_features,
+    "sample_distribution": S.sample_distribution,
+    "feature_completeness": S.feature_completeness,
+    "horizon_activity": S.horizon_activity,
+    "future_sample_count": S.future_sample_count,
+    "leakage_checks": S.leakage_checks,
+    "walk_forward_folds": S.walk_forward_folds,
+    "holdout_split": S.holdout_split,
+    "class_weights": S.class_weights,
+    "adaptive_folds": S.adaptive_folds,
+    "branch_baselines": S.branch_baselines,
+    "feature_drift": S.feature_drift,
 }

@@ -14,21 +14,21 @@ WORKSPACE_CONF = "stayline.workspace.dir"
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Read from ``spark.checkpoint.dir``.  Only a local-mode session without that
-    setting gets a fresh private folder; a cluster session must name one.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only a local-mode session without either gets a fresh private folder; a
+    cluster session must name a shared one.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if conf:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf)
         return conf
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     path = tempfile.mkdtemp(prefix="stayline-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir() or path
+    sc.setCheckpointDir(path)
+    return path
 
 
 def workspace(spark: SparkSession) -> str:
