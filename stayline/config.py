@@ -59,11 +59,21 @@ class Settings:
         "avg_weekly_checkins_90d", "checkin_consistency")
     drift_baseline: tuple[dt.date, dt.date] = (_d("2025-06-01"), _d("2025-12-01"))
     outcome_window_days: int = 60
+    # scores: the shadow version scored beside production, the version it is
+    # compared with, and the scoring day summarised by default
+    shadow_version: str = "v20260104_120301"
+    compare_version: str = "v20251102_230947"
+    summary_day: dt.date = _d("2026-02-09")
     extra: dict = field(default_factory=dict, compare=False)
 
     def with_(self, **kw) -> "Settings":
         return replace(self, **kw)
 
+    @property
+    def last_verified_day(self) -> dt.date:
+        """Latest score day whose 30-day outcome can be seen at the cutoff."""
+        return self.cutoff - dt.timedelta(days=self.churn_grace_days)
+
 
 DEFAULT = Settings()
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from stayline.plans import lifecycle_jobs as L
 from stayline.plans import sample_jobs as S
+from stayline.plans import score_jobs as R
 from stayline.plans import warehouse_jobs as W
 
 JOBS = {
@@ -63,4 +64,26 @@ JOBS = {
     "adaptive_folds": S.adaptive_folds,
     "branch_baselines": S.branch_baselines,
     "feature_drift": S.feature_drift,
+    "score_average_precision": R.score_average_precision,
+    "score_roc_auc": R.score_roc_auc,
+    "score_brier": R.score_brier,
+    "precision_top_fraction": R.precision_top_fraction,
+    "reliability_table": R.reliability_table,
+    "threshold_sweep": R.threshold_sweep,
+    "risk_tier_assignment": R.risk_tier_assignment,
+    "playbook_assignment": R.playbook_assignment,
+    "playbook_steps": R.playbook_steps,
+    "scoring_summary": R.scoring_summary,
+    "shadow_comparison": R.shadow_comparison,
+    "risk_worklist": R.risk_worklist,
+    "outcome_verification": R.outcome_verification,
+    "monthly_outcome_report": R.monthly_outcome_report,
+    "concept_drift": R.concept_drift,
+    "hit_rate_by_tier": R.hit_rate_by_tier,
+    "model_health_check": R.model_health_check,
+    "execution_log_ingest": R.execution_log_ingest,
+    "raw_input_load": R.raw_input_load,
+    "scoring_population": R.scoring_population,
+    "churn_type_assignment": R.churn_type_assignment,
+    "null_rate_gate": R.null_rate_gate,
 }
