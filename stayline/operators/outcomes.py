@@ -84,16 +84,22 @@ def due_for_verification(history: DataFrame, as_of: dt.date, min_age: int = 30,
 OUTCOME_COLUMNS = ["actual_churned", "outcome_category", "tier_movement", "outcome_verified_at"]
 
 
-def apply_outcomes(history: DataFrame, verified: DataFrame) -> DataFrame:
-    """Keyed update by prediction_id: fill the outcome columns of rows not verified yet.
-
-    Rows already verified keep their values; rows not in ``verified`` are unchanged.
-    """
+def with_outcome_columns(history: DataFrame) -> DataFrame:
+    """The history with empty outcome columns added where missing."""
     h = history
     for c, t in (("actual_churned", "boolean"), ("outcome_category", "string"),
                  ("tier_movement", "string"), ("outcome_verified_at", "date")):
         if c not in h.columns:
             h = h.withColumn(c, F.lit(None).cast(t))
+    return h
+
+
+def apply_outcomes(history: DataFrame, verified: DataFrame) -> DataFrame:
+    """Keyed update by prediction_id: fill the outcome columns of rows not verified yet.
+
+    Rows already verified keep their values; rows not in ``verified`` are unchanged.
+    """
+    h = with_outcome_columns(history)
     v = verified.select("prediction_id", *[F.col(c).alias(f"_new_{c}") for c in OUTCOME_COLUMNS])
     j = h.join(v, "prediction_id", "left")
     fresh = F.col("outcome_verified_at").isNull() & F.col("_new_outcome_verified_at").isNotNull()

@@ -29,15 +29,39 @@ def scoring_population(contracts: DataFrame, spells: DataFrame, as_of) -> DataFr
         "member_id", "branch_id", "spell_start", lit_date(as_of).alias("reference_date"))
 
 
+def fixed_limits(settings: Settings = DEFAULT,
+                 gated: tuple[str, ...] = GATED_FEATURES) -> dict[str, float]:
+    """The allowed missing share of each gated feature."""
+    return {f: settings.relaxed_null_limit if f in RELAXED_FEATURES else settings.null_limit
+            for f in gated}
+
+
+def null_shares(features: DataFrame, gated: tuple[str, ...] = GATED_FEATURES) -> DataFrame:
+    """(feature, null_share) of the gated features, in one scan."""
+    one = features.agg(F.count(F.lit(1)).alias("_n"),
+                       *[F.count_if(F.col(f).isNull()).alias(f) for f in gated])
+    long = one.unpivot("_n", list(gated), "feature", "_nulls")
+    share = F.when(F.col("_n") > 0, F.col("_nulls") / F.col("_n")).otherwise(F.lit(0.0))
+    return long.select("feature", share.alias("null_share"))
+
+
+def trained_limits(train_shares: dict[str, float], settings: Settings = DEFAULT,
+                   tolerance: float = 0.10) -> dict[str, float]:
+    """Per-feature limits for a model: a feature may be missing as often as in the
+    model's own training rows, plus ``tolerance``, and never less than its fixed limit."""
+    base = fixed_limits(settings)
+    return {f: max(lim, train_shares.get(f, 0.0) + tolerance) for f, lim in base.items()}
+
+
 def null_rate_report(features: DataFrame, settings: Settings = DEFAULT,
-                     gated: tuple[str, ...] = GATED_FEATURES) -> DataFrame:
+                     gated: tuple[str, ...] = GATED_FEATURES,
+                     limits_by_feature: dict[str, float] | None = None) -> DataFrame:
     """Per feature: share of NULL rows, the allowed share and whether it passes (one scan)."""
+    lim = limits_by_feature or fixed_limits(settings, gated)
     one = features.agg(F.count(F.lit(1)).alias("_n"),
                        *[F.count_if(F.col(f).isNull()).alias(f) for f in gated])
     long = one.unpivot("_n", list(gated), "feature", "_nulls")
-    limits = F.create_map(*[x for f in gated for x in (
-        F.lit(f), F.lit(settings.relaxed_null_limit if f in RELAXED_FEATURES
-                        else settings.null_limit))])
+    limits = F.create_map(*[x for f in gated for x in (F.lit(f), F.lit(float(lim[f])))])
     share = F.when(F.col("_n") > 0, F.col("_nulls") / F.col("_n")).otherwise(F.lit(0.0))
     return long.select("feature", share.alias("null_share"),
                        limits[F.col("feature")].alias("max_share")) \

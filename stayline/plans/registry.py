@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from stayline.plans import lifecycle_jobs as L
+from stayline.plans import model_jobs as M
 from stayline.plans import sample_jobs as S
 from stayline.plans import score_jobs as R
 from stayline.plans import warehouse_jobs as W
@@ -86,4 +87,10 @@ JOBS = {
     "scoring_population": R.scoring_population,
     "churn_type_assignment": R.churn_type_assignment,
     "null_rate_gate": R.null_rate_gate,
+    "model_training": M.model_training,
+    "cross_validation": M.cross_validation,
+    "daily_scoring": M.daily_scoring,
+    "feature_attributions": M.feature_attributions,
+    "top_reasons": M.top_reasons,
+    "reason_texts": M.reason_texts,
 }

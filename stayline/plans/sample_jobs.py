@@ -20,7 +20,7 @@ from stayline.operators import features as FT
 from stayline.operators import sample_reports as SR
 from stayline.operators.samples import SPINE_COLUMNS
 from stayline.plans.layers import Layers
-from stayline.session import workspace
+from stayline.session import state_root
 from stayline.sources.layer_store import LayerStore
 
 
@@ -35,7 +35,7 @@ def build_samples(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     The table replaces the previous version only after the check that no
     sample is dated after the cutoff has passed on the written data.
     """
-    root = root or f"{workspace(spark)}/warehouse"
+    root = root or state_root(spark, data_dir, "warehouse")
     run_id = run_id or f"{dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     lay = Layers(spark, data_dir, settings)
     cutoff = lit_date(settings.cutoff)

@@ -9,8 +9,6 @@ again on the same extracts changes nothing.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +22,9 @@ from stayline.operators import raw_checks, rules, scores, scoring
 from stayline.operators.kpis import latest_segment_key
 from stayline.operators.samples import scoring_spine
 from stayline.plans.layers import Layers
-from stayline.session import workspace
+from stayline.session import path_exists, state_root
 from stayline.sources.layer_store import LayerStore
-
-
-def state_root(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Folder for a stateful job's tables, one per source folder."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{workspace(spark)}/{name}/{tag}"
+from stayline.sources.partitioned_table import PartitionedTable
 
 
 def _verified(lay: Layers) -> DataFrame:
@@ -164,20 +157,18 @@ def outcome_verification(spark, data_dir, settings: Settings = DEFAULT,
                          as_of: dt.date | None = None) -> DataFrame:
     """Verify scores 30 to 35 days old and update them in the score history table.
 
-    The history table (a copy of the issued scores with outcome columns) is
-    published as a new version with only the due, not yet verified rows
-    changed; the job returns the due rows as stored.
+    The history table (the issued scores plus outcome columns, partitioned by
+    score_date) is updated in place: only the due days' partitions are read and
+    replaced, and rows verified by an earlier run keep their outcome.
     """
     as_of = as_of or settings.cutoff
     lay = Layers(spark, data_dir, settings.with_(cutoff=as_of))
-    store = LayerStore(spark, state_root(spark, data_dir, "history"))
-    current = (store.read("score_history") if store.current_version("score_history")
-               else lay.src.score_history)
+    table = PartitionedTable(spark, state_root(spark, data_dir, "history"), "score_date")
+    table.create(OC.with_outcome_columns(lay.src.score_history))
+    due_rows = OC.due_for_verification(table.read(), as_of)
     verified = verify_due_scores(lay, as_of)
-    updated = OC.apply_outcomes(current, verified)
-    version = f"{as_of:%Y%m%d}-{dt.datetime.now():%H%M%S%f}"
-    written = store.write("score_history", updated, version)
-    due = OC.due_for_verification(written, as_of)
+    table.replace_partitions(OC.apply_outcomes(due_rows, verified))
+    due = OC.due_for_verification(table.read(), as_of)
     return due.withColumn("risk_tier", rules.risk_tier(F.col("churn_probability"), settings)) \
         .select(*VERIFICATION_COLUMNS)
 
@@ -225,14 +216,10 @@ def ingest_executions(spark: SparkSession, executions: DataFrame, history: DataF
     replaying after a failed write) adds nothing.
     """
     linked = EX.link_to_scores(EX.collapse_double_logs(executions), history)
-    try:
+    if path_exists(spark, f"{log_path}/_SUCCESS"):
         known = spark.read.parquet(log_path).select("execution_id")
-        new = linked.join(known, "execution_id", "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        new = linked
-    new.write.mode("append").parquet(log_path)
+        linked = linked.join(known, "execution_id", "left_anti")
+    linked.write.mode("append").parquet(log_path)
     return spark.read.parquet(log_path)
 
 
