@@ -59,3 +59,11 @@ class PartitionedTable:
          .write.mode("append")
          .partitionBy(self.partition_col).parquet(self.path))
         self._fs.delete(self._Path(staging), True)
+
+    def append(self, df: DataFrame) -> None:
+        """Append ``df`` as it is (the caller has removed rows already present)."""
+        if not self.exists():
+            self.create(df)
+            return
+        df.select(*self.read().columns).write.mode("append") \
+            .partitionBy(self.partition_col).parquet(self.path)
