@@ -44,7 +44,7 @@ def latest_tiers(history: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Per (model_version, member): tier of the member's latest-scored row on the
     version's last scoring day."""
     last_day = history.groupBy("model_version").agg(F.max("score_date").alias("_last"))
-    on_last = history.join(F.broadcast(last_day), "model_version") \
+    on_last = history.join(last_day, "model_version") \
         .where(F.col("score_date") == F.col("_last"))
     latest = latest_per(on_last.select("model_version", "member_id", "scored_at", "prediction_id",
                                        "churn_probability"),

@@ -30,12 +30,17 @@ def extra_copies(df: DataFrame, key: str) -> DataFrame:
 
 
 def unknown_member_rows(df: DataFrame, members: DataFrame, null_counts: bool = False) -> DataFrame:
-    """Rows whose member_id is absent from members (NULL counts when ``null_counts``)."""
+    """Rows whose member_id is absent from members (NULL counts when ``null_counts``).
+
+    Rows are counted per member_id first, so a member holding a large share of
+    the rows (a shared walk-in account) reaches the join as one row.
+    """
+    per_member = df.groupBy("member_id").agg(F.count(F.lit(1)).alias("_n"))
     ids = members.select("member_id").distinct()
-    missing = df.join(ids, "member_id", "left_anti")
+    missing = per_member.join(ids, "member_id", "left_anti")
     if not null_counts:
         missing = missing.where(F.col("member_id").isNotNull())
-    return missing.agg(F.count(F.lit(1)).alias("violations"))
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations"))
 
 
 def constraint_violations(members: DataFrame, memberships: DataFrame, entries: DataFrame,

@@ -16,6 +16,7 @@ from stayline.config import DEFAULT, Settings
 from stayline.functions.exprs import is_visit
 from stayline.operators import features as FT
 from stayline.operators import kpis, lifecycle, samples
+from stayline.session import checkpointed
 from stayline.sources.raw import Sources
 
 
@@ -74,10 +75,23 @@ class Layers:
 
     # --- point-in-time samples ------------------------------------------------
 
+    @cached_property
+    def stable_events(self) -> DataFrame:
+        """Spell outcomes (which carry every spell column), checkpointed once for the
+        jobs that read them several times."""
+        return checkpointed(self.events)
+
+    @cached_property
+    def stable_contracts(self) -> DataFrame:
+        return checkpointed(self.contracts.select(
+            "member_id", "segmento", "start_date", "end_date", "data_efetiva_fim",
+            "membership_status", "branch_id"))
+
     @cached_property
     def spine(self) -> DataFrame:
         """Labelled training spine, one row per (member_id, reference_date)."""
-        return samples.sample_spine(self.events, self.spells, self.members, self.settings)
+        ev = self.stable_events
+        return checkpointed(samples.sample_spine(ev, ev, self.members, self.settings))
 
     @cached_property
     def visit_days(self) -> DataFrame:
@@ -85,14 +99,15 @@ class Layers:
 
     def features_for(self, spine: DataFrame) -> dict[str, DataFrame]:
         """The five feature groups of ``spine``, each keyed by (member_id, reference_date)."""
-        stats = FT.visit_window_stats(spine, self.visit_days)
+        stats = checkpointed(FT.visit_window_stats(spine, self.visit_days))
         visit = FT.visit_features(spine, stats)
         return {
             "visit": visit,
             "habits": FT.visit_habits(spine, stats),
-            "tenure": FT.tenure_features(spine, self.members, self.contracts, self.events),
+            "tenure": FT.tenure_features(spine, self.members, self.stable_contracts,
+                                         self.stable_events),
             "payment": FT.payment_features(spine, self.receivables),
-            "context": FT.context_features(spine, self.members, self.events, visit),
+            "context": FT.context_features(spine, self.members, self.stable_events, visit),
         }
 
     def with_features(self, spine: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stayline.config import DEFAULT, Settings
 from stayline.functions.exprs import lit_date
+from stayline.functions.joins import small_dimension
 from stayline.operators import executions as EX
 from stayline.operators import features as FT
 from stayline.operators import outcomes as OC
@@ -132,7 +133,7 @@ def risk_worklist(spark, data_dir, settings: Settings = DEFAULT) -> DataFrame:
         .groupBy("playbook_id").agg(F.first("type").alias("first_step_type"))
     state = lay.events.groupBy("member_id").agg(
         F.min_by("evento", latest_segment_key()).alias("_last_evento"))
-    j = t.join(F.broadcast(first), "playbook_id", "left").join(state, "member_id", "left")
+    j = t.join(small_dimension(first), "playbook_id", "left").join(state, "member_id", "left")
     return j.select("member_id", "branch_id", "score_date", "churn_probability", "risk_tier",
                     "playbook_id", "first_step_type",
                     F.when(F.col("_last_evento") == "MIGRACAO", "MIGRADO").otherwise("EM_RISCO")

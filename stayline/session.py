@@ -75,3 +75,14 @@ def state_root(spark: SparkSession, data_dir: str, name: str) -> str:
     """Workspace folder for a job's tables, one per folder of source extracts."""
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return f"{workspace(spark)}/{name}/{tag}"
+
+
+def checkpointed(df):
+    """``df`` written to the shared checkpoint folder and read back (lineage cut).
+
+    Used for small layers that a job reads several times: later stages start
+    from the written files instead of recomputing the layer, and a lost
+    executor costs a re-read, not a recomputation from the raw extracts.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
