@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
-SHARED = {"lifecycle_base", "kpi_base", "sample_base", "score_base"}
+SHARED = {"lifecycle_base", "kpi_base", "sample_base", "feature_base", "score_base",
+          "scoring_spine_base"}
 
 
 def _read(name: str) -> str:
