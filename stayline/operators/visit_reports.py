@@ -80,14 +80,18 @@ def hourly_visits(visits: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("visits"))
 
 
-def approx_branch_visitors(visits: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct visitors per branch and month with HyperLogLog++.
+def approx_branch_visitors(visits: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Approximate distinct visitors per branch and month with HLL sketches.
 
-    Sketches merge map-side, so the shuffle carries one sketch per group and
-    split, however many visits a branch has.
+    Sketches merge map-side, so the shuffle carries one small sketch per group
+    and split however many visits a branch has.  Small groups are counted from
+    the sketch's exact coupon list; large ones have a relative standard error
+    of about 1.04 / sqrt(2^lg_k) (0.4% at the default).
     """
-    return visits.groupBy("branch_id", F.trunc(F.to_date("entry_date"), "month").alias("month")) \
-        .agg(F.approx_count_distinct("member_id", rsd).cast("long").alias("visitors"))
+    g = visits.groupBy("branch_id", F.trunc(F.to_date("entry_date"), "month").alias("month")) \
+        .agg(F.hll_sketch_agg("member_id", lg_k).alias("_sketch"))
+    return g.select("branch_id", "month",
+                    F.hll_sketch_estimate("_sketch").cast("long").alias("visitors"))
 
 
 # --- reports over the member KPI layer ---------------------------------------
