@@ -22,12 +22,12 @@ from stayline.sources.raw import Sources
 
 class Layers:
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
-                 cutoff=None):
+                 cutoff=None, only_members: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
         self.cutoff = cutoff or settings.cutoff
-        self.src = Sources(spark, data_dir)
+        self.src = Sources(spark, data_dir, only_members)
 
     @cached_property
     def members(self) -> DataFrame:

@@ -118,13 +118,20 @@ class Sources:
     """The raw extracts of one data folder, read lazily and typed.
 
     Attribute access returns a fresh lazy scan, e.g. ``Sources(spark, d).entries``.
+    With ``only_members`` (a DataFrame of ``member_id``), every member-keyed
+    table is semi-joined to those members first, so jobs that need a few
+    members' history read only that history's rows past the join.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, only_members: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.only_members = only_members
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.data_dir, name)
+            df = read_table(self.spark, self.data_dir, name)
+            if self.only_members is not None and "member_id" in df.columns:
+                df = df.join(self.only_members.select("member_id"), "member_id", "left_semi")
+            return df
         raise AttributeError(name)
