@@ -181,22 +181,29 @@ def monthly_churn_rate(spells: DataFrame, events: DataFrame, first_month: dt.dat
     """REGULAR churns confirmed in a month over members active at its start, per branch.
 
     A spell is active at month start ``m`` when ``spell_start < m <= spell_end``.
-    Each spell is expanded only over the month starts it covers (no calendar
-    cross join); members are de-duplicated by (branch, month, member) before
-    counting.
+    One pass over the outcome rows (which carry every spell column): each
+    REGULAR spell emits the month starts it covers as "active" rows and, if it
+    ended in churn, one "churn" row for its confirmation month, all in a single
+    ``explode``; one aggregate then counts distinct active members and churns
+    per branch and month.  ``spells`` is accepted for symmetry and not read.
     """
-    reg = spells.where((F.col("segmento") == REGULAR) & F.col("spell_end").isNotNull())
-    first = F.greatest(F.add_months(F.trunc("spell_start", "month"), 1), lit_date(first_month))
-    last = F.least(F.trunc("spell_end", "month"), lit_date(last_month))
-    covered = reg.select("branch_id", "member_id",
-                         F.explode(month_starts_between(first, last)).alias("month"))
-    active = distinct_count(covered, ["branch_id", "month"], "member_id", "active")
-    churns = (regular_churns(events)
-              .withColumn("month", F.trunc("churn_confirmed_date", "month"))
-              .where(F.col("month").between(lit_date(first_month), lit_date(last_month)))
-              .groupBy("branch_id", "month").agg(F.count(F.lit(1)).alias("churns")))
-    j = active.join(churns, ["branch_id", "month"], "left") \
-        .withColumn("churns", F.coalesce("churns", F.lit(0)).cast("long"))
+    reg = events.where(F.col("segmento") == REGULAR)
+    lo, hi = lit_date(first_month), lit_date(last_month)
+    first = F.greatest(F.add_months(F.trunc("spell_start", "month"), 1), lo)
+    last = F.least(F.trunc("spell_end", "month"), hi)
+    covered = F.when(F.col("spell_end").isNotNull(), month_starts_between(first, last)) \
+        .otherwise(F.array().cast("array<date>"))
+    active_rows = F.transform(covered, lambda m: F.struct(m.alias("month"), F.lit(False).alias("churn")))
+    churn_month = F.trunc("churn_confirmed_date", "month")
+    churn_row = F.when((F.col("evento") == "CHURN") & churn_month.between(lo, hi),
+                       F.array(F.struct(churn_month.alias("month"), F.lit(True).alias("churn")))) \
+        .otherwise(F.array().cast("array<struct<month:date,churn:boolean>>"))
+    rows = reg.select("branch_id", "member_id",
+                      F.explode(F.concat(active_rows, churn_row)).alias("r"))
+    g = rows.groupBy("branch_id", F.col("r.month").alias("month")).agg(
+        F.count_distinct(F.when(~F.col("r.churn"), F.col("member_id"))).alias("active"),
+        F.count_if(F.col("r.churn")).alias("churns"))
+    j = g.where(F.col("active") > 0)
     rate = ratio_half_up(F.col("churns"), F.col("active"), 2, scale=100, precision=7)
     return j.select(
         "branch_id", "month", "active", "churns", rate.alias("churn_rate_pct"),
