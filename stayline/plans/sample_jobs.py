@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stayline.config import DEFAULT, Settings
 from stayline.functions.exprs import lit_date
-from stayline.operators import drift
+from stayline.operators import constraints, drift
 from stayline.operators import features as FT
 from stayline.operators import sample_reports as SR
 from stayline.operators.samples import SPINE_COLUMNS
@@ -44,6 +44,7 @@ def build_samples(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
         n = written.where(F.col("reference_date") > cutoff).count()
         if n:
             raise FutureSamplesError(f"{n} samples are dated after {settings.cutoff}")
+        constraints.enforce(written, constraints.SAMPLE_RULES)
 
     return LayerStore(spark, root).write("samples", lay.samples, run_id, check=no_future)
 
