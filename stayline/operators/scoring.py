@@ -45,26 +45,31 @@ def null_shares(features: DataFrame, gated: tuple[str, ...] = GATED_FEATURES) ->
     return long.select("feature", share.alias("null_share"))
 
 
-def trained_limits(train_shares: dict[str, float], settings: Settings = DEFAULT,
-                   tolerance: float = 0.10) -> dict[str, float]:
-    """Per-feature limits for a model: a feature may be missing as often as in the
-    model's own training rows, plus ``tolerance``, and never less than its fixed limit."""
-    base = fixed_limits(settings)
-    return {f: max(lim, train_shares.get(f, 0.0) + tolerance) for f, lim in base.items()}
-
-
 def null_rate_report(features: DataFrame, settings: Settings = DEFAULT,
                      gated: tuple[str, ...] = GATED_FEATURES,
-                     limits_by_feature: dict[str, float] | None = None) -> DataFrame:
-    """Per feature: share of NULL rows, the allowed share and whether it passes (one scan)."""
-    lim = limits_by_feature or fixed_limits(settings, gated)
+                     train_shares: dict[str, float] | None = None,
+                     tolerance: float = 0.10) -> DataFrame:
+    """Per feature: share of NULL rows, the allowed share and whether it passes (one scan).
+
+    Without ``train_shares`` the allowed share is the fixed limit.  Given the
+    NULL shares of a model's training rows, a feature may be missing as often
+    as in training plus the larger of ``tolerance`` and three binomial
+    standard errors at the day's row count, and never less than its fixed limit.
+    """
+    fixed = fixed_limits(settings, gated)
     one = features.agg(F.count(F.lit(1)).alias("_n"),
                        *[F.count_if(F.col(f).isNull()).alias(f) for f in gated])
     long = one.unpivot("_n", list(gated), "feature", "_nulls")
-    limits = F.create_map(*[x for f in gated for x in (F.lit(f), F.lit(float(lim[f])))])
+    limit = F.create_map(*[x for f in gated for x in (F.lit(f), F.lit(float(fixed[f])))])[
+        F.col("feature")]
+    if train_shares is not None:
+        p = F.create_map(*[x for f in gated for x in (
+            F.lit(f), F.lit(float(train_shares.get(f, 0.0))))])[F.col("feature")]
+        band = F.greatest(F.lit(tolerance),
+                          3 * F.sqrt(p * (1 - p) / F.greatest(F.col("_n"), F.lit(1))))
+        limit = F.greatest(limit, p + band)
     share = F.when(F.col("_n") > 0, F.col("_nulls") / F.col("_n")).otherwise(F.lit(0.0))
-    return long.select("feature", share.alias("null_share"),
-                       limits[F.col("feature")].alias("max_share")) \
+    return long.select("feature", share.alias("null_share"), limit.alias("max_share")) \
         .withColumn("passed", F.col("null_share") <= F.col("max_share"))
 
 
