@@ -17,3 +17,18 @@ def small_dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def one_row(*frames: DataFrame) -> DataFrame:
+    """Put the columns of several one-row aggregates side by side in one row.
+
+    Each frame becomes a struct column of a union; one global aggregate then
+    takes each struct's only non-NULL value.
+    """
+    parts = [f.select(F.struct(*f.columns).alias(f"_s{i}")) for i, f in enumerate(frames)]
+    u = parts[0]
+    for p in parts[1:]:
+        u = u.unionByName(p, allowMissingColumns=True)
+    agg = u.agg(*[F.first(f"_s{i}", ignorenulls=True).alias(f"_s{i}") for i in range(len(frames))])
+    return agg.select(*[F.col(f"_s{i}.{c}").alias(c) for i, f in enumerate(frames)
+                        for c in f.columns])

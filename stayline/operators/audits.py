@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.config import AGGREGATOR, DEFAULT, REGULAR, Settings
+from stayline.functions.joins import one_row
 from stayline.functions.exprs import (first_month_start_on_or_after, lit_date,
                                       month_starts_between, names_aggregator,
                                       ratio_half_up)
@@ -97,7 +98,7 @@ def spell_summary(spells: DataFrame) -> DataFrame:
 def contract_spell_integrity(contracts: DataFrame, spells: DataFrame) -> DataFrame:
     a = contracts.agg(F.count(F.lit(1)).alias("contracts"))
     b = spells.agg(F.coalesce(F.sum("contracts_in_spell"), F.lit(0)).cast("long").alias("in_spells"))
-    return a.crossJoin(b).select("contracts", "in_spells",
+    return one_row(a, b).select("contracts", "in_spells",
                                  (F.col("contracts") == F.col("in_spells")).alias("equal"))
 
 
@@ -146,7 +147,7 @@ def event_distribution(events: DataFrame) -> DataFrame:
 def spell_event_integrity(spells: DataFrame, events: DataFrame) -> DataFrame:
     a = spells.agg(F.count(F.lit(1)).alias("spells"))
     b = events.agg(F.count(F.lit(1)).alias("events"))
-    return a.crossJoin(b).select("spells", "events",
+    return one_row(a, b).select("spells", "events",
                                  (F.col("spells") == F.col("events")).alias("equal"))
 
 
@@ -244,7 +245,7 @@ def sample_size_estimate(spells: DataFrame, events: DataFrame, churn_from: dt.da
     last = F.least(F.trunc(F.date_sub("spell_end", 30), "month"), lit_date(month_to))
     neg = (reg.select("member_id", F.explode(month_starts_between(first, last)).alias("m"))
            .distinct().agg(F.count(F.lit(1)).alias("est_negatives")))
-    j = churns.crossJoin(neg)
+    j = one_row(churns, neg)
     pos = F.col("churns") * 3
     return j.select("churns", pos.alias("est_positives"), "est_negatives",
                     F.when((pos + F.col("est_negatives")) > 0,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stayline.config import DEFAULT, Settings
 from stayline.functions.exprs import lit_date, ratio_half_up
+from stayline.functions.joins import one_row
 from stayline.operators.rules import risk_tier, tier_rank
 from stayline.operators.scores import label_churned, latest_per
 
@@ -173,7 +174,7 @@ def model_health(drift: DataFrame, concept: DataFrame, hits: DataFrame, as_of: d
                  F.max(F.when(F.col("risk_tier") == "MEDIUM", F.col("hit_rate")))
                  .alias("medium_hit_rate"))
     c = concept.agg(F.max("relative_error").alias("max_calibration_error"))
-    j = d.crossJoin(h).crossJoin(c)
+    j = one_row(d, h, c)
     low = (F.coalesce(F.col("high_hit_rate") < min_hit_rate, F.lit(False))
            | F.coalesce(F.col("medium_hit_rate") < min_hit_rate, F.lit(False)))
     return j.select(lit_date(as_of).alias("as_of"), "drift_alerts", "high_hit_rate",

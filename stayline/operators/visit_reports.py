@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.config import DEFAULT, OPEN, PAID, REGULAR, Settings
@@ -117,8 +117,8 @@ def inactivity_alerts(kpis: DataFrame, min_days: int = 15, limit: int = 30) -> D
 def status_crosscheck(kpis: DataFrame) -> DataFrame:
     g = kpis.groupBy("is_active", F.col("status_evo").alias("status")) \
         .agg(F.count(F.lit(1)).alias("members"))
-    total = kpis.agg(F.count(F.lit(1)).alias("_total"))
-    return g.crossJoin(total).select(
+    # the groups cover every member, so their sum is the total (a few rows)
+    return g.withColumn("_total", F.sum("members").over(Window.partitionBy())).select(
         "is_active", "status", "members",
         ratio_half_up(F.col("members"), F.col("_total"), 2, scale=100, precision=5).alias("pct"))
 
@@ -185,7 +185,7 @@ def absence_buckets(kpis: DataFrame) -> DataFrame:
               .when(d <= 15, 5).when(d <= 30, 6).otherwise(7))
     pop = active_regular(kpis)
     g = pop.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("members"))
-    total = pop.agg(F.count(F.lit(1)).alias("_total"))
-    return g.crossJoin(total).select(
+    # the seven buckets cover the whole population, so their sum is its size
+    return g.withColumn("_total", F.sum("members").over(Window.partitionBy())).select(
         "bucket", "members",
         ratio_half_up(F.col("members"), F.col("_total"), 2, scale=100, precision=5).alias("pct"))
