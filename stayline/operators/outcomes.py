@@ -168,7 +168,7 @@ def hit_rate_by_tier(verified: DataFrame, executions: DataFrame, as_of: dt.date,
 
 def model_health(drift: DataFrame, concept: DataFrame, hits: DataFrame, as_of: dt.date,
                  min_hit_rate: float = 0.50) -> DataFrame:
-    """One-row verdict: retrain on any drift ALERT or a HIGH / MEDIUM hit rate under the floor."""
+    """One-row status: retrain on any drift ALERT or a HIGH / MEDIUM hit rate under the floor."""
     d = drift.agg(F.count_if(F.col("status") == "ALERT").alias("drift_alerts"))
     h = hits.agg(F.max(F.when(F.col("risk_tier") == "HIGH", F.col("hit_rate"))).alias("high_hit_rate"),
                  F.max(F.when(F.col("risk_tier") == "MEDIUM", F.col("hit_rate")))

@@ -196,7 +196,7 @@ def hit_rate_by_tier(spark, data_dir, settings: Settings = DEFAULT) -> DataFrame
 
 
 def model_health_check(spark, data_dir, settings: Settings = DEFAULT) -> DataFrame:
-    """One-row model health verdict from feature drift, concept drift and hit rates."""
+    """One-row model health status from feature drift, concept drift and hit rates."""
     from stayline.plans.sample_jobs import feature_drift
     lay = Layers(spark, data_dir, settings)
     v = _verified(lay)
