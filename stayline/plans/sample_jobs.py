@@ -46,7 +46,11 @@ def build_samples(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
             raise FutureSamplesError(f"{n} samples are dated after {settings.cutoff}")
         constraints.enforce(written, constraints.SAMPLE_RULES)
 
-    return LayerStore(spark, root).write("samples", lay.samples, run_id, check=no_future)
+    # clustered by date (and member, so a month-start date with most of the
+    # negatives is spread over many files): date-range reads of folds, splits
+    # and drift windows skip files by their Parquet min / max statistics
+    ordered = lay.samples.repartitionByRange("reference_date", "member_id")
+    return LayerStore(spark, root).write("samples", ordered, run_id, check=no_future)
 
 
 def training_sample_build(spark: SparkSession, data_dir: str,
