@@ -11,7 +11,7 @@ import os
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 SHARED = {"lifecycle_base", "kpi_base", "sample_base", "feature_base", "score_base",
-          "scoring_spine_base"}
+          "scoring_spine_base", "drift_base"}
 
 
 def _read(name: str) -> str:
