@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stayline.config import REGULAR
 from stayline.functions.exprs import lit_date
+from stayline.session import checkpointed
 
 
 def churn_dates(events: DataFrame) -> DataFrame:
@@ -84,12 +85,15 @@ def brier(verified: DataFrame) -> DataFrame:
     return verified.groupBy("model_version").agg(F.avg((p - F.col("y")) ** 2).alias("brier"))
 
 
-def precision_top_fraction(verified: DataFrame, fraction: float = 0.2,
-                           min_rows: int = 5) -> DataFrame:
+def precision_top_fraction(verified: DataFrame, fraction: float = 0.2, min_rows: int = 5,
+                           ranges: int = 64) -> DataFrame:
     """Churned share of the top floor(fraction * n) rows by score, then prediction_id.
 
-    Whole score groups above the cut are counted from the per-score table;
-    only the one score group straddling the cut is ordered by prediction_id.
+    Whole score groups above the cut are counted from the per-score table.
+    The one score group straddling the cut is range-partitioned by
+    prediction_id into ``ranges`` ordered slices; slice counts locate the
+    slice holding the cut, and only that slice is ordered row by row, so even
+    a score shared by a large share of all rows is never sorted in one task.
     """
     c = score_counts(verified)
     w = (Window.partitionBy("model_version").orderBy(F.col("score").desc())
@@ -102,18 +106,35 @@ def precision_top_fraction(verified: DataFrame, fraction: float = 0.2,
     full = c.where(F.col("above_n") + F.col("n") <= F.col("k")).groupBy("model_version").agg(
         F.sum("pos").alias("_full_pos"))
     cut = c.where((F.col("above_n") < F.col("k")) & (F.col("above_n") + F.col("n") > F.col("k"))) \
-        .select("model_version", "score", (F.col("k") - F.col("above_n")).alias("_take"))
-    rows = verified.join(cut, (verified["model_version"] == cut["model_version"])
-                         & (verified["churn_probability"] == cut["score"]), "left_semi")
-    rw = Window.partitionBy("model_version").orderBy("prediction_id")
-    part = (rows.select("model_version", "prediction_id", "y")
+        .select("model_version", F.col("score").alias("_cut_score"),
+                (F.col("k") - F.col("above_n")).alias("_take"))
+    rows = (verified.join(cut, (verified["model_version"] == cut["model_version"])
+                          & (verified["churn_probability"] == cut["_cut_score"]), "left_semi")
+            .select("model_version", "prediction_id", "y")
+            .repartitionByRange(ranges, "model_version", "prediction_id")
+            .withColumn("_slice", F.spark_partition_id()))
+    rows = checkpointed(rows)
+    slices = rows.groupBy("model_version", "_slice").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("y").alias("_pos"), F.min("prediction_id").alias("_first"))
+    sw = Window.partitionBy("model_version").orderBy("_first").rowsBetween(
+        Window.unboundedPreceding, -1)
+    slices = (slices.join(cut.select("model_version", "_take"), "model_version")
+              .withColumn("_before", F.coalesce(F.sum("_n").over(sw), F.lit(0))))
+    whole = slices.where(F.col("_before") + F.col("_n") <= F.col("_take")) \
+        .groupBy("model_version").agg(F.sum("_pos").alias("_whole_pos"))
+    straddle = slices.where((F.col("_before") < F.col("_take"))
+                            & (F.col("_before") + F.col("_n") > F.col("_take"))) \
+        .select("model_version", "_slice", (F.col("_take") - F.col("_before")).alias("_need"))
+    rw = Window.partitionBy("model_version", "_slice").orderBy("prediction_id")
+    part = (rows.join(straddle, ["model_version", "_slice"])
             .withColumn("_rn", F.row_number().over(rw))
-            .join(cut.select("model_version", "_take"), "model_version")
-            .where(F.col("_rn") <= F.col("_take"))
+            .where(F.col("_rn") <= F.col("_need"))
             .groupBy("model_version").agg(F.sum("y").alias("_part_pos")))
-    out = (tot.join(full, "model_version", "left").join(part, "model_version", "left")
+    out = (tot.join(full, "model_version", "left").join(whole, "model_version", "left")
+           .join(part, "model_version", "left")
            .withColumn("k", F.floor(F.col("n_all") * F.lit(fraction)).cast("long")))
-    hits = F.coalesce("_full_pos", F.lit(0)) + F.coalesce("_part_pos", F.lit(0))
+    hits = (F.coalesce("_full_pos", F.lit(0)) + F.coalesce("_whole_pos", F.lit(0))
+            + F.coalesce("_part_pos", F.lit(0)))
     return out.select("model_version", "k",
                       F.when((F.col("n_all") >= min_rows) & (F.col("k") > 0),
                              hits / F.col("k")).alias("precision"))

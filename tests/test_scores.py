@@ -70,3 +70,19 @@ def test_precision_top_fraction_needs_five_rows(spark):
                                "model_version string, prediction_id long, "
                                "churn_probability decimal(5,4), y int")
     assert scores.precision_top_fraction(df).first()["precision"] is None
+
+
+def test_precision_top_fraction_with_one_dominant_score(spark):
+    # made-up scores for the test: most rows share one score, so the cut falls
+    # inside that group and only part of it counts
+    rnd = random.Random(5)
+    rows = [("a", i, Decimal("0.5000"), rnd.randint(0, 1)) for i in range(1, 601)]
+    rows += [("a", 1000 + i, Decimal("0.9000"), 1) for i in range(50)]
+    rows += [("a", 2000 + i, Decimal("0.1000"), 0) for i in range(150)]
+    df = spark.createDataFrame(rows, "model_version string, prediction_id long, "
+                                     "churn_probability decimal(5,4), y int")
+    got = scores.precision_top_fraction(df, ranges=7).first()
+    ordered = sorted(rows, key=lambda r: (-float(r[2]), r[1]))
+    k = int(0.2 * len(rows))
+    assert got["k"] == k
+    assert got["precision"] == pytest.approx(sum(r[3] for r in ordered[:k]) / k)
