@@ -33,3 +33,19 @@ def test_null_gate_halts_on_a_missing_feature(spark):
             df = df.withColumn(f, F.lit(1.0))
     with pytest.raises(scoring.NullRateGateError):
         scoring.enforce_null_gate(scoring.null_rate_report(df))
+
+
+def test_daily_scoring_rerun_keeps_one_history_row_per_member(spark, sf0001):
+    from stayline.config import DEFAULT
+    from stayline.plans import model_jobs
+    from stayline.session import state_root
+    first = model_jobs.daily_scoring(spark, sf0001)
+    second = model_jobs.daily_scoring(spark, sf0001)
+    assert _sorted(first) == _sorted(second)
+    root = state_root(spark, sf0001, "scoring")
+    history = spark.read.parquet(f"{root}/history")
+    day = history.where(F.col("score_date") == F.lit(DEFAULT.cutoff))
+    assert day.count() == day.select("member_id", "model_version").distinct().count() == first.count()
+    preds = spark.read.parquet(f"{root}/predictions").where(F.col("score_date") == F.lit(DEFAULT.cutoff))
+    assert preds.count() == first.count()
+    assert preds.where(F.size("top_reasons") != 3).count() == 0
