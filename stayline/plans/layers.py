@@ -97,18 +97,10 @@ class Layers:
     def visit_days(self) -> DataFrame:
         return FT.visit_days(self.visits)
 
-    def features_for(self, spine: DataFrame) -> dict[str, DataFrame]:
-        """The five feature groups of ``spine``, each keyed by (member_id, reference_date)."""
-        stats = checkpointed(FT.visit_window_stats(spine, self.visit_days))
-        visit = FT.visit_features(spine, stats)
-        return {
-            "visit": visit,
-            "habits": FT.visit_habits(spine, stats),
-            "tenure": FT.tenure_features(spine, self.members, self.stable_contracts,
-                                         self.stable_events),
-            "payment": FT.payment_features(spine, self.receivables),
-            "context": FT.context_features(spine, self.members, self.stable_events, visit),
-        }
+    def features_for(self, spine: DataFrame) -> "FeatureGroups":
+        """The five feature groups of ``spine``, each keyed by (member_id, reference_date),
+        built only when first read."""
+        return FeatureGroups(self, spine)
 
     def with_features(self, spine: DataFrame) -> DataFrame:
         """``spine`` with all 29 model features joined on (member_id, reference_date)."""
@@ -118,10 +110,59 @@ class Layers:
         return out
 
     @cached_property
-    def sample_features(self) -> dict[str, DataFrame]:
+    def sample_features(self) -> "FeatureGroups":
         return self.features_for(self.spine)
 
     @cached_property
     def samples(self) -> DataFrame:
         """The training samples: spine, labels and all model features."""
         return self.with_features(self.spine)
+
+
+class FeatureGroups:
+    """Lazily built feature groups of one spine: ``groups["visit"]`` and so on.
+
+    The visit window statistics are checkpointed once and shared by the visit,
+    habit and context groups; a job reading only tenure or payment features
+    never touches the turnstile entries.
+    """
+
+    NAMES = ("visit", "habits", "tenure", "payment", "context")
+
+    def __init__(self, layers: "Layers", spine: DataFrame):
+        self.lay = layers
+        self.spine = spine
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.NAMES:
+            raise KeyError(name)
+        return getattr(self, name)
+
+    def values(self):
+        return [self[n] for n in self.NAMES]
+
+    @cached_property
+    def stats(self) -> DataFrame:
+        return checkpointed(FT.visit_window_stats(self.spine, self.lay.visit_days))
+
+    @cached_property
+    def visit(self) -> DataFrame:
+        return FT.visit_features(self.spine, self.stats)
+
+    @cached_property
+    def habits(self) -> DataFrame:
+        return FT.visit_habits(self.spine, self.stats)
+
+    @cached_property
+    def tenure(self) -> DataFrame:
+        return FT.tenure_features(self.spine, self.lay.members, self.lay.stable_contracts,
+                                  self.lay.stable_events)
+
+    @cached_property
+    def payment(self) -> DataFrame:
+        return FT.payment_features(self.spine, self.lay.receivables)
+
+    @cached_property
+    def context(self) -> DataFrame:
+        return FT.context_features(self.spine, self.lay.members, self.lay.stable_events,
+                                   self.visit)

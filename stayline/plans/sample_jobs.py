@@ -141,19 +141,33 @@ def adaptive_folds(spark, data_dir, settings: Settings = DEFAULT) -> DataFrame:
 
 
 def branch_baselines(spark, data_dir, settings: Settings = DEFAULT) -> DataFrame:
-    """Branch means of recent active samples' habits, for reason texts."""
-    return SR.branch_baselines(Layers(spark, data_dir, settings).samples, settings.cutoff)
+    """Branch means of recent active samples' habits, for reason texts.
+
+    Only the recent ACTIVE samples get features, and only the three groups the
+    means read.
+    """
+    lay = Layers(spark, data_dir, settings)
+    recent = lay.spine.where((F.col("label_type") == "ACTIVE")
+                             & (F.col("reference_date")
+                                >= F.date_sub(lit_date(settings.cutoff), 90)))
+    g = lay.features_for(recent)
+    s = (recent.join(g["visit"], FT.KEY, "left").join(g["habits"], FT.KEY, "left")
+         .join(g["payment"], FT.KEY, "left"))
+    return SR.branch_baselines(s, settings.cutoff)
 
 
 def feature_drift(spark, data_dir, settings: Settings = DEFAULT,
                   current: tuple[dt.date, dt.date] | None = None) -> DataFrame:
-    """PSI of every sample feature between the baseline and the current window."""
+    """PSI of every sample feature between the baseline and the current window.
+
+    Features are built only for the samples inside the two windows.
+    """
     lay = Layers(spark, data_dir, settings)
-    s = lay.samples
     b0, b1 = settings.drift_baseline
     c0, c1 = current or (settings.drift_baseline[1], settings.cutoff)
     r = F.col("reference_date")
-    base = s.where((r >= lit_date(b0)) & (r < lit_date(b1)))
-    cur = s.where((r >= lit_date(c0)) & (r < lit_date(c1)))
-    return drift.psi_table(base, cur, FT.ALL_FEATURE_COLUMNS, alert=settings.psi_alert,
-                           warning=settings.psi_warning)
+    in_base = (r >= lit_date(b0)) & (r < lit_date(b1))
+    in_cur = (r >= lit_date(c0)) & (r < lit_date(c1))
+    s = lay.with_features(lay.spine.where(in_base | in_cur))
+    return drift.psi_table(s.where(in_base), s.where(in_cur), FT.ALL_FEATURE_COLUMNS,
+                           alert=settings.psi_alert, warning=settings.psi_warning)
