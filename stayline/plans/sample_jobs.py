@@ -140,20 +140,23 @@ def adaptive_folds(spark, data_dir, settings: Settings = DEFAULT) -> DataFrame:
     return SR.adaptive_folds(Layers(spark, data_dir, settings).spine)
 
 
-def branch_baselines(spark, data_dir, settings: Settings = DEFAULT) -> DataFrame:
-    """Branch means of recent active samples' habits, for reason texts.
+def recent_branch_baselines(lay: Layers, as_of: dt.date, lookback_days: int = 90) -> DataFrame:
+    """Branch means of the ACTIVE samples dated within ``lookback_days`` of ``as_of``.
 
-    Only the recent ACTIVE samples get features, and only the three groups the
-    means read.
+    Only those samples get features, and only the three groups the means read.
     """
-    lay = Layers(spark, data_dir, settings)
     recent = lay.spine.where((F.col("label_type") == "ACTIVE")
                              & (F.col("reference_date")
-                                >= F.date_sub(lit_date(settings.cutoff), 90)))
+                                >= F.date_sub(lit_date(as_of), lookback_days)))
     g = lay.features_for(recent)
     s = (recent.join(g["visit"], FT.KEY, "left").join(g["habits"], FT.KEY, "left")
          .join(g["payment"], FT.KEY, "left"))
-    return SR.branch_baselines(s, settings.cutoff)
+    return SR.branch_baselines(s, as_of, lookback_days)
+
+
+def branch_baselines(spark, data_dir, settings: Settings = DEFAULT) -> DataFrame:
+    """Branch means of recent active samples' habits, for reason texts."""
+    return recent_branch_baselines(Layers(spark, data_dir, settings), settings.cutoff)
 
 
 def feature_drift(spark, data_dir, settings: Settings = DEFAULT,
