@@ -87,11 +87,12 @@ def age_years(birth: Column, at: Column) -> Column:
     return trunc_div(yyyymmdd(at) - yyyymmdd(birth), 10000).cast("int")
 
 
-def age_band(age: Column) -> Column:
-    """Age band label; a NULL age falls in the last band."""
-    return (F.when(age < 18, "<18").when(age <= 24, "18-24").when(age <= 34, "25-34")
-            .when(age <= 44, "35-44").when(age <= 54, "45-54").when(age <= 64, "55-64")
-            .otherwise("65+"))
+def age_band(age: Column, unknown: str | None = None) -> Column:
+    """Age band label; a NULL age falls in the last band unless ``unknown`` names its own."""
+    bands = (F.when(age < 18, "<18").when(age <= 24, "18-24").when(age <= 34, "25-34")
+             .when(age <= 44, "35-44").when(age <= 54, "45-54").when(age <= 64, "55-64")
+             .otherwise("65+"))
+    return bands if unknown is None else F.when(age.isNull(), F.lit(unknown)).otherwise(bands)
 
 
 def month_start(d: Column) -> Column:

@@ -60,15 +60,20 @@ def decile_edges(base_counts: DataFrame) -> DataFrame:
                                    .alias("edges"))
 
 
-def binned(counts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Counts per (feature, bin) for values inside [first edge, last edge]."""
+def binned(counts: DataFrame, edges: DataFrame, open_ended: bool = False) -> DataFrame:
+    """Counts per (feature, bin) for values inside [first edge, last edge].
+
+    With ``open_ended`` the first and last bins also take the values below and
+    above the baseline's range instead of dropping them.
+    """
     j = counts.join(edges, "feature")
     last = F.element_at("edges", -1)
     n_edges = F.size("edges")
     idx = F.size(F.filter("edges", lambda e: e <= F.col("value"))) - 1
-    b = F.when(F.col("value") == last, n_edges - 2).otherwise(idx)
+    b = F.when(F.col("value") >= last, n_edges - 2).otherwise(F.greatest(idx, F.lit(0)))
     inside = (F.col("value") >= F.element_at("edges", 1)) & (F.col("value") <= last)
-    return (j.where(inside & (n_edges >= 2)).groupBy("feature", b.alias("bin"))
+    keep = (n_edges >= 2) if open_ended else (inside & (n_edges >= 2))
+    return (j.where(keep).groupBy("feature", b.alias("bin"))
             .agg(F.sum("cnt").alias("cnt")))
 
 
@@ -87,7 +92,8 @@ def side_counts(baseline: DataFrame, current: DataFrame, features: list[str]) ->
 
 
 def psi_table(baseline: DataFrame, current: DataFrame, features: list[str],
-              min_rows: int = 10, alert: float = 0.20, warning: float = 0.10) -> DataFrame:
+              min_rows: int = 10, alert: float = 0.20, warning: float = 0.10,
+              open_ended: bool = False) -> DataFrame:
     """Per feature: PSI to 4 places, both means and ALERT / WARNING / OK."""
     spark = baseline.sparkSession
     counts = side_counts(baseline, current, features)
@@ -104,8 +110,8 @@ def psi_table(baseline: DataFrame, current: DataFrame, features: list[str],
     n_bins = edges.select("feature", (F.size("edges") - 1).alias("bins"))
     grid = n_bins.where(F.col("bins") >= 1).select(
         "feature", "bins", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)).alias("bin"))
-    bb = binned(bc, edges).withColumnRenamed("cnt", "b_cnt")
-    cb = binned(cc, edges).withColumnRenamed("cnt", "c_cnt")
+    bb = binned(bc, edges, open_ended).withColumnRenamed("cnt", "b_cnt")
+    cb = binned(cc, edges, open_ended).withColumnRenamed("cnt", "c_cnt")
     g = grid.join(bb, ["feature", "bin"], "left").join(cb, ["feature", "bin"], "left") \
         .fillna(0, ["b_cnt", "c_cnt"])
     tot = Window.partitionBy("feature")

@@ -49,11 +49,12 @@ def churn_type(tier: Column, days_since_last_checkin: Column, has_open_receivabl
             .when(is_open, "FINANCIAL").otherwise("NONE"))
 
 
-def playbook_id(tier: Column, ctype: Column) -> Column:
-    mapping = F.create_map(*[x for (t, c), pb in PLAYBOOK_OF.items()
+def playbook_id(tier: Column, ctype: Column, playbook_of: dict | None = None,
+                fallback: str = FALLBACK_PLAYBOOK) -> Column:
+    """Playbook for a (tier, churn type); pairs the mapping lacks get ``fallback``."""
+    mapping = F.create_map(*[x for (t, c), pb in (playbook_of or PLAYBOOK_OF).items()
                              for x in (F.lit(f"{t}|{c}"), F.lit(pb))])
-    return F.coalesce(F.try_element_at(mapping, F.concat_ws("|", tier, ctype)),
-                      F.lit(FALLBACK_PLAYBOOK))
+    return F.coalesce(F.try_element_at(mapping, F.concat_ws("|", tier, ctype)), F.lit(fallback))
 
 
 def playbook_steps(playbooks: DataFrame) -> DataFrame:

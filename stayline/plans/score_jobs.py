@@ -28,8 +28,13 @@ from stayline.sources.layer_store import LayerStore
 from stayline.sources.partitioned_table import PartitionedTable
 
 
-def _verified(lay: Layers) -> DataFrame:
-    return scores.verified_scores(lay.src.score_history, lay.events,
+def _history(lay: Layers, model_version: str | None = None) -> DataFrame:
+    h = lay.src.score_history
+    return h if model_version is None else h.where(F.col("model_version") == model_version)
+
+
+def _verified(lay: Layers, model_version: str | None = None) -> DataFrame:
+    return scores.verified_scores(_history(lay, model_version), lay.events,
                                   lay.settings.last_verified_day,
                                   lay.settings.outcome_window_days)
 
@@ -174,24 +179,33 @@ def outcome_verification(spark, data_dir, settings: Settings = DEFAULT,
         .select(*VERIFICATION_COLUMNS)
 
 
-def monthly_outcome_report(spark, data_dir, settings: Settings = DEFAULT) -> DataFrame:
-    """Per branch, month and tier: how each member's first score of the month turned out."""
+def monthly_outcome_report(spark, data_dir, settings: Settings = DEFAULT,
+                           model_version: str | None = None) -> DataFrame:
+    """Per branch, month and tier: how each member's first score of the month turned out.
+
+    All model versions together by default, or one ``model_version``.
+    """
     lay = Layers(spark, data_dir, settings)
-    h = lay.src.score_history
+    h = _history(lay, model_version)
     firsts = OC.first_of_month(h).where(F.col("score_date") <= lit_date(settings.last_verified_day))
     v = OC.verify(firsts, h, lay.events, lay.src.executions, settings)
     return OC.monthly_outcome_report(v)
 
 
-def concept_drift(spark, data_dir, settings: Settings = DEFAULT) -> DataFrame:
-    """Monthly predicted against observed churn rate over the last three months."""
-    return OC.concept_drift(_verified(Layers(spark, data_dir, settings)), settings.cutoff)
+def concept_drift(spark, data_dir, settings: Settings = DEFAULT,
+                  model_version: str | None = None) -> DataFrame:
+    """Monthly predicted against observed churn rate over the last three months
+    (all versions, or one ``model_version``)."""
+    return OC.concept_drift(_verified(Layers(spark, data_dir, settings), model_version),
+                            settings.cutoff)
 
 
-def hit_rate_by_tier(spark, data_dir, settings: Settings = DEFAULT) -> DataFrame:
-    """Hit rate per risk tier over the last three months of verified scores."""
+def hit_rate_by_tier(spark, data_dir, settings: Settings = DEFAULT,
+                     model_version: str | None = None) -> DataFrame:
+    """Hit rate per risk tier over the last three months of verified scores
+    (all versions, or one ``model_version``)."""
     lay = Layers(spark, data_dir, settings)
-    return OC.hit_rate_by_tier(_verified(lay), lay.src.executions, settings.cutoff,
+    return OC.hit_rate_by_tier(_verified(lay, model_version), lay.src.executions, settings.cutoff,
                                settings=settings)
 
 

@@ -46,3 +46,14 @@ def test_psi_matches_numpy(spark, seed):
     for i, f in enumerate(["x", "n", "s"]):
         want = _psi([r[i] for r in base], [r[i] for r in cur])
         assert math.isclose(got[f], want, abs_tol=1e-4), (f, got[f], want)
+
+
+def test_open_ended_bins_keep_values_outside_the_baseline_range(spark):
+    # made-up values for the test: the current side lies mostly above the baseline
+    base = [(float(i % 20),) for i in range(200)]
+    cur = [(float(i % 40),) for i in range(200)]
+    b = spark.createDataFrame(base, "x double")
+    c = spark.createDataFrame(cur, "x double")
+    closed = psi_table(b, c, ["x"]).first()["psi"]
+    opened = psi_table(b, c, ["x"], open_ended=True).first()["psi"]
+    assert opened > closed
