@@ -9,6 +9,9 @@ previous row, the grouping is a short sequential scan:
    group, so ``lag`` splits each key's rows into bursts with a window;
 2. only inside a burst (copies seconds to minutes apart) is the scan run, as
    an ``aggregate`` over the burst's few rows, sorted by time and id.
+
+The burst window sorts each step key's rows in one task; a step key is one
+member's step of one playbook for one score day, so its rows are few.
 """
 
 from __future__ import annotations
