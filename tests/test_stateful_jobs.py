@@ -49,3 +49,18 @@ def test_daily_scoring_rerun_keeps_one_history_row_per_member(spark, sf0001):
     preds = spark.read.parquet(f"{root}/predictions").where(F.col("score_date") == F.lit(DEFAULT.cutoff))
     assert preds.count() == first.count()
     assert preds.where(F.size("top_reasons") != 3).count() == 0
+
+
+def test_raw_input_load_writes_validated_copies(spark, data_root):
+    import os
+
+    from stayline.session import state_root
+    from stayline.sources.layer_store import LayerStore
+    odd = os.path.join(data_root, "odd")
+    report = {r["rule"]: r["violations"] for r in score_jobs.raw_input_load(spark, odd).collect()}
+    assert report.get("entries_repeated", 0) > 0
+    store = LayerStore(spark, state_root(spark, odd, "validated"))
+    entries = store.read("entries")
+    assert entries.count() == entries.select("entry_id").distinct().count()
+    raw = spark.read.parquet(os.path.join(odd, "entries.parquet"))
+    assert entries.count() == raw.select("entry_id").distinct().count()
