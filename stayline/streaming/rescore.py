@@ -7,7 +7,9 @@ before any layer is built, so a batch's work follows the touched members'
 history, not the size of the tables.  New scores are merged into a live
 score table keyed by member (partitioned by a hash bucket of the member id,
 so a batch rewrites only the buckets it touches) and every tier that changes
-is appended to a tier-change log.  Absence produces no change event, so the
+is appended to a tier-change log; a touched member who is no longer scored
+(no active REGULAR contract) leaves the live table with a change that has no
+new tier.  Absence produces no change event, so the
 daily batch scoring is still needed for members nobody touched.
 
 Merges are idempotent: a replayed batch rewrites the same buckets with the
@@ -101,8 +103,18 @@ def merge_batch(spark: SparkSession, tables: RescoreTables, data_dir: str, model
                     | (F.col("previous_tier") != F.col("risk_tier")))
              .withColumn("change_date", F.current_date())
              .select(*CHANGE_COLUMNS))
-    tables.changes.append_new(checkpointed(moved), ["member_id", "batch_id"])
-    merged = before.join(new.select("member_id"), "member_id", "left_anti") \
+    # touched members with a live score who are no longer scored (no active
+    # REGULAR contract) leave the live table; their change has no new tier
+    left = (before.join(touched, "member_id", "left_semi")
+            .join(new.select("member_id"), "member_id", "left_anti")
+            .select("member_id", "branch_id", F.col("risk_tier").alias("previous_tier"),
+                    F.lit(None).cast("string").alias("risk_tier"),
+                    F.lit(None).cast("decimal(5,4)").alias("churn_probability"),
+                    lit_date(as_of).alias("score_date"), F.lit(model.version).alias("model_version"),
+                    F.lit(batch_id).cast("long").alias("batch_id"),
+                    F.current_date().alias("change_date")))
+    tables.changes.append_new(checkpointed(moved.unionByName(left)), ["member_id", "batch_id"])
+    merged = before.join(touched, "member_id", "left_anti") \
         .select(*LIVE_COLUMNS).unionByName(new.select(*LIVE_COLUMNS))
     tables.live.replace_partitions(merged)
 
