@@ -60,3 +60,13 @@ def test_adaptive_folds_follow_the_greedy_rule(spark, sf001):
             windows.append((a, b, pos, n))
         a = b
     assert got == windows
+
+
+def test_adaptive_windows_edge_cases():
+    from stayline.operators.sample_reports import adaptive_windows
+    start, stop = dt.date(2024, 9, 1), dt.date(2025, 1, 1)
+    # no positives anywhere: one window runs to the stop
+    assert adaptive_windows({}, start, stop, 200) == [(start, stop)]
+    # one month reaches the threshold on its own, the rest never does
+    got = adaptive_windows({dt.date(2024, 10, 1): 250, dt.date(2024, 11, 1): 5}, start, stop, 200)
+    assert got == [(start, dt.date(2024, 11, 1)), (dt.date(2024, 11, 1), stop)]
