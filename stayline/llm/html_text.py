@@ -4,7 +4,7 @@ Every element's density is its number of characters outside links per tag.
 The element whose children's densities add up to the most holds the article.
 The smallest density on the way from the body to it is the page's threshold:
 other elements that reach it, such as a headline beside the article's text,
-belong to the text as well.  Menus, forms, adverts and the like are taken out
+belong to the text as well, and so does every top headline.  Menus, forms, adverts and the like are taken out
 beforehand by what their tags, roles and class names say.
 """
 
@@ -158,7 +158,7 @@ def _chosen(root: _Element) -> set[int]:
         element = above[id(element)]
         if element.tag != "html":
             threshold = min(threshold, element.density())
-    return {id(best)} | {id(e) for e in blocks if e.density() >= threshold and e.characters
+    return {id(best)} | {id(e) for e in blocks if e.characters and (e.density() >= threshold or e.tag == "h1")
                          and not any(isinstance(x, _Element) and x.tag not in _INLINE for x in e.content)}
 
 

@@ -124,13 +124,15 @@ def _may_link(percent: int) -> Column:
     return (100 * small >= percent * large) & (apart <= most)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _side(sets: DataFrame, side: str) -> DataFrame:
+    """What a pair's screening needs of one side."""
+    return sets.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("n_shingles", "sketch_a", "sketch_b")])
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose full shingle sets reach the similarity."""
-    of = lambda df, side, *columns: df.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
-    sides = [of(sets, side, "n_shingles", "sketch_a", "sketch_b") for side in ("a", "b")]
-    likely = stored(pairs.distinct().join(sides[0], "a").join(sides[1], "b").where(_may_link(percent))
-                    .select("a", "b"), "pairs")
-    both = likely.join(of(texts, "a", "text"), "a").join(of(texts, "b", "text"), "b")
+    text_of = lambda side: texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}"))
+    both = stored(pairs.distinct(), "pairs").join(text_of("a"), "a").join(text_of("b"), "b")
     return (both.select("a", "b", "text_a", "text_b")
             .mapInArrow(_similar(words, percent), "a long, b long").distinct())
 
@@ -145,8 +147,8 @@ def _crowding(rows: DataFrame) -> DataFrame:
                                > 2 * CROWDED * F.col("members")).alias("crowded")))
 
 
-def _still_apart(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets that share a bucket but not yet a group (``root``)."""
+def _still_apart(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets that share a bucket and may be similar, but have no group (``root``) in common yet."""
     rows = sets.select("id", "root", F.posexplode("bands").alias("band", "bucket"))
     found = []
     for _ in range(BANDS):
@@ -159,9 +161,10 @@ def _still_apart(sets: DataFrame) -> DataFrame:
         rows = (rows.join(sets.select("id", "bands"), "id")
                 .select("id", "root", "bucket", "band", F.posexplode("bands").alias("next", "key")).where("next > band")
                 .select("id", "root", F.col("next").alias("band"), F.xxhash64("bucket", "key").alias("bucket")))
-    one = reduce(DataFrame.union, found)
-    other = one.select("bucket", F.col("id").alias("b"), F.col("root").alias("other"))
-    return one.withColumnRenamed("id", "a").join(other, "bucket").where("root < other").select("a", "b")
+    together = stored(reduce(DataFrame.union, found), "together")
+    one = together.withColumnRenamed("id", "a").join(_side(sets, "a"), "a")
+    other = together.select("bucket", F.col("id").alias("b"), F.col("root").alias("other")).join(_side(sets, "b"), "b")
+    return one.join(other, (one["bucket"] == other["bucket"]) & (F.col("root") < F.col("other")) & _may_link(percent)).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -181,11 +184,12 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
                   .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in carried]), "sets")
     buckets = sets.select("id", F.explode("bands").alias("bucket"))
     leads = buckets.groupBy("bucket").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
-    stars = buckets.withColumnRenamed("id", "a").join(leads, "bucket").where("a > b").select("a", "b")
-    links = stored(_verified(stars, sets, texts, words, percent), "verified")
+    stars = buckets.withColumnRenamed("id", "a").join(leads, "bucket").where("a > b").select("a", "b").distinct()
+    likely = stars.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b").where(_may_link(percent)).select("a", "b")
+    links = stored(_verified(likely, texts, words, percent), "verified")
     roots = component_roots(links, "a", "b")
     rooted = lambda: sets.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    more = stored(_verified(_still_apart(stored(rooted(), "rooted")), sets, texts, words, percent), "verified")
+    more = stored(_verified(_still_apart(stored(rooted(), "rooted"), percent), texts, words, percent), "verified")
     if not more.isEmpty():
         roots = component_roots(links.union(more), "a", "b")
     groups = rooted().select("set_a", "set_b", "root")
