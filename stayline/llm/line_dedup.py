@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayline.llm.tables import free_name, stored
+from stayline.llm.tables import free_name, sized, stored
 
 #: Shorter lines are too common by chance to count as repeats.
 LEAST_WORDS = 5
@@ -35,9 +35,9 @@ def _key(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, least: int) -> DataFrame:
-    """``id``, ``key`` and ``words`` of every line of at least ``least`` words."""
+    """``id``, ``key``, ``line`` and ``words`` of every line of at least ``least`` words."""
     return (docs.select("id", F.explode(F.split("text", "\n")).alias("line"))
-            .select("id", _key(F.col("line")).alias("key"), _words(F.col("line")).alias("words"))
+            .select("id", "line", _key(F.col("line")).alias("key"), _words(F.col("line")).alias("words"))
             .where(F.size("words") >= least))
 
 
@@ -98,9 +98,10 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     halves = firsts.where("halves is not null").select("key", F.explode(F.array_distinct("halves")).alias("half"))
     shared = halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     similar = halves.join(shared, "half").select("key").distinct()
-    wanted = firsts.join(similar, "key").select("key", "first")
-    candidates = stored(_lines(texts, EDIT_WORDS - 1).join(wanted, "key").where(F.col("id") == F.col("first"))
-                        .groupBy("key", "first").agg(F.first("words").alias("words")), "candidates")
+    wanted = stored(firsts.join(similar, "key").select("key", F.col("first").alias("id")), "wanted")
+    candidates = stored(_lines(texts, EDIT_WORDS - 1).select("id", "key", "line").join(sized(wanted), ["key", "id"])
+                        .groupBy("key", F.col("id").alias("first")).agg(F.first("line").alias("line"))
+                        .select("key", "first", _words(F.col("line")).alias("words")), "candidates")
     near = _earlier(stored(_variants(candidates), "variants"))
     other = candidates.select(F.col("key").alias("other"), F.col("words").alias("other_words"))
     longest = F.greatest(F.size("words"), F.size("other_words"))

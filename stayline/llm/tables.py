@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayline.session import fresh_path
 from stayline.sources.raw import table_path
@@ -19,6 +20,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sized(table: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """A stored table of a few numbers per row, marked for broadcast if it has at most ``most_rows`` rows.
+
+    A larger one is joined by a shuffle; the result is the same.
+    """
+    return F.broadcast(table) if table.count() <= most_rows else table
+
+
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Lazy scan of one corpus table."""
     return spark.read.parquet(table_path(data_dir, name))
