@@ -2,7 +2,9 @@
 
 Each ``sql/<job>.sql`` file is written for DuckDB over views named after the
 raw tables.  A first line ``-- with: a, b`` names shared CTE files to put in
-front; a body starting with a comma continues that CTE list.
+front; a body starting with a comma continues that CTE list.  ``lifecycle`` in
+that line stands for tables that the caller provides: ``scoped`` members,
+``contracts``, ``spells`` and ``outcomes``.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 import os
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
-SHARED = {"lifecycle_base", "kpi_base", "sample_base", "feature_base", "score_base",
+SHARED = {"kpi_base", "sample_base", "feature_base", "score_base",
           "scoring_spine_base", "drift_base"}
 
 
@@ -23,19 +25,24 @@ def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
+def _bases(text: str) -> list[str]:
+    first = text.partition("\n")[0]
+    return [b.strip() for b in first.removeprefix("-- with:").split(",")] if first.startswith("-- with:") else []
+
+
+def reads_lifecycle(job: str) -> bool:
+    """Whether a job's SQL needs the lifecycle tables beside the raw ones."""
+    return "lifecycle" in _bases(_read(job))
+
+
 def reference_sql(job: str) -> str:
     text = _read(job)
-    first = text.splitlines()[0] if text else ""
-    bases: list[str] = []
-    if first.startswith("-- with:"):
-        bases = [b.strip() for b in first[len("-- with:"):].split(",") if b.strip()]
     body = _strip_comments(text).strip()
-    if not bases:
-        return body
-    ctes = ",\n".join(_strip_comments(_read(b)).strip() for b in bases)
+    ctes = [_strip_comments(_read(b)).strip() for b in _bases(text) if b != "lifecycle"]
     if body.startswith(","):
-        return f"WITH {ctes}\n{body}"
-    return f"WITH {ctes}\n{body}"
+        ctes.append(body.removeprefix(",").lstrip())
+        return "WITH " + ",\n".join(ctes)
+    return f"WITH {',\n'.join(ctes)}\n{body}" if ctes else body
 
 
 def available_jobs() -> list[str]:

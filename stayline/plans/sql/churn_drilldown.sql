@@ -1,4 +1,4 @@
--- with: lifecycle_base
+-- with: lifecycle
 , c AS (SELECT * FROM outcomes WHERE segmento = 'REGULAR' AND evento = 'CHURN'
           AND churn_confirmed_date >= DATE '2026-01-01' AND churn_confirmed_date < DATE '2026-02-01'
         ORDER BY spell_end DESC, member_id, spell_num LIMIT 20)

@@ -1,4 +1,4 @@
--- with: lifecycle_base, kpi_base, score_base
+-- with: lifecycle, kpi_base, score_base
 , pop AS (SELECT DISTINCT member_id FROM contracts WHERE segmento = 'REGULAR' AND membership_status = 'active'),
 f AS (
     SELECT p.member_id,

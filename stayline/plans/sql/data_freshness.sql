@@ -1,4 +1,4 @@
--- with: lifecycle_base
+-- with: lifecycle
 , l AS (
     SELECT 'entries' AS source, (SELECT max(CAST(entry_date AS DATE)) FROM entries
                                  WHERE branch_id IN (345, 181, 59, 233, 401, 166, 33, 6, 149)) AS latest_date

@@ -1,4 +1,4 @@
--- with: lifecycle_base, score_base
+-- with: lifecycle, score_base
 , r AS (SELECT v.*, CASE WHEN churn_probability >= 0.70 THEN 'HIGH' WHEN churn_probability >= 0.40 THEN 'MEDIUM' ELSE 'LOW' END AS risk_tier,
                EXISTS (SELECT 1 FROM contacts c WHERE c.member_id = v.member_id AND c.score_date = v.score_date) AS contacted
         FROM verified v WHERE score_date >= DATE '2025-11-10' AND score_date < DATE '2026-02-10')

@@ -1,3 +1,3 @@
--- with: lifecycle_base, kpi_base
+-- with: lifecycle, kpi_base
 SELECT branch_id, CAST(hour(entry_date) AS INTEGER) AS hour, count(*) AS visits
 FROM recent_visits GROUP BY ALL

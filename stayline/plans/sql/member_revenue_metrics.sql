@@ -1,4 +1,4 @@
--- with: lifecycle_base, kpi_base
+-- with: lifecycle, kpi_base
 , base AS (
     SELECT s.member_id, CAST(coalesce(rm.paid, 0) AS DECIMAL(18, 2)) AS paid,
            coalesce(rm.parcelas_pagas, 0) AS parcelas_pagas,

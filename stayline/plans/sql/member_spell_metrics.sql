@@ -1,4 +1,4 @@
--- with: lifecycle_base
+-- with: lifecycle
 SELECT member_id, count(*) AS total_spells, coalesce(sum(duration_days), 0) AS total_days_active,
        sum(contracts_in_spell) AS total_contracts, min(spell_start) AS first_spell_start,
        max(spell_end) AS last_spell_end,

@@ -1,4 +1,4 @@
--- with: lifecycle_base
+-- with: lifecycle
 , month_starts AS (
     SELECT CAST(m AS DATE) AS m FROM range(DATE '2025-01-01', DATE '2026-01-02', INTERVAL 1 MONTH) t(m)
 ),

@@ -1,4 +1,4 @@
--- with: lifecycle_base
+-- with: lifecycle
 SELECT CAST(date_trunc('month', churn_confirmed_date) AS DATE) AS month, count(*) AS churns,
        count(DISTINCT member_id) AS members, avg(duration_days) AS mean_duration_days
 FROM outcomes WHERE segmento = 'REGULAR' AND evento = 'CHURN'

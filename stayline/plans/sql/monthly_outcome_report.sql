@@ -1,4 +1,4 @@
--- with: lifecycle_base, score_base
+-- with: lifecycle, score_base
 , f AS (SELECT * FROM (SELECT *, date_trunc('month', score_date) AS m,
                               row_number() OVER (PARTITION BY member_id, date_trunc('month', score_date)
                                                  ORDER BY score_date, scored_at, prediction_id) AS rn

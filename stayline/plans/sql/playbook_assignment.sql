@@ -1,4 +1,4 @@
--- with: lifecycle_base, score_base
+-- with: lifecycle, score_base
 , a AS (SELECT prediction_id, risk_tier, churn_type,
                CASE WHEN risk_tier = 'HIGH' AND churn_type IN ('BEHAVIORAL', 'FINANCIAL', 'FULL') THEN 'PB_HIGH_' || churn_type
                     WHEN risk_tier = 'MEDIUM' AND churn_type IN ('BEHAVIORAL', 'FINANCIAL') THEN 'PB_MEDIUM_' || churn_type

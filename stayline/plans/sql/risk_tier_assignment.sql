@@ -1,2 +1,2 @@
--- with: lifecycle_base, score_base
+-- with: lifecycle, score_base
 SELECT prediction_id, churn_probability, risk_tier FROM tiered

@@ -1,4 +1,4 @@
--- with: lifecycle_base, score_base
+-- with: lifecycle, score_base
 , k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY score_date DESC, scored_at DESC, prediction_id DESC) AS rn
                        FROM tiered WHERE model_version <> 'v20260104_120301') WHERE rn = 1 AND risk_tier IN ('HIGH', 'MEDIUM')),
 kp AS (SELECT *, CASE WHEN risk_tier = 'HIGH' AND churn_type IN ('BEHAVIORAL', 'FINANCIAL', 'FULL') THEN 'PB_HIGH_' || churn_type

@@ -1,4 +1,4 @@
--- Shared CTEs: the training spine (needs lifecycle_base).
+-- Shared CTEs: the training spine (needs lifecycle).
 month_grid AS (
     SELECT CAST(m AS DATE) AS r FROM range(DATE '2024-03-01', DATE '2026-01-12', INTERVAL 1 MONTH) t(m)
 ),

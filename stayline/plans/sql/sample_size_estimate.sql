@@ -1,4 +1,4 @@
--- with: lifecycle_base
+-- with: lifecycle
 , g AS (SELECT CAST(m AS DATE) AS m FROM range(DATE '2025-03-01', DATE '2025-12-02', INTERVAL 1 MONTH) t(m)),
 ch AS (SELECT count(*) AS churns FROM outcomes WHERE segmento = 'REGULAR' AND evento = 'CHURN'
          AND churn_confirmed_date >= DATE '2025-03-01'),

@@ -1,4 +1,4 @@
--- with: lifecycle_base, score_base
+-- with: lifecycle, score_base
 , c AS (
     SELECT model_version, churn_probability, y,
            sum(y) OVER (PARTITION BY model_version ORDER BY churn_probability DESC) AS cum_pos,

@@ -1,4 +1,4 @@
--- Shared CTEs: verified scores with their churn label, tiers and contacts (needs lifecycle_base).
+-- Shared CTEs: verified scores with their churn label, tiers and contacts (needs lifecycle).
 verified AS (
     SELECT h.*, CAST(EXISTS (SELECT 1 FROM outcomes o WHERE o.member_id = h.member_id AND o.segmento = 'REGULAR'
                         AND o.evento = 'CHURN' AND o.churn_confirmed_date > h.score_date

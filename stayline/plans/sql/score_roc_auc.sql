@@ -1,4 +1,4 @@
--- with: lifecycle_base, score_base
+-- with: lifecycle, score_base
 , pos AS (SELECT model_version, churn_probability AS p FROM verified WHERE y = 1),
 neg AS (SELECT model_version, churn_probability AS p FROM verified WHERE y = 0),
 pairs AS (

@@ -1,4 +1,4 @@
--- with: lifecycle_base
+-- with: lifecycle
 SELECT c.member_id, any_value(c.branch_id) AS branch_id,
        (SELECT max(s.spell_start) FROM spells s WHERE s.member_id = c.member_id AND s.segmento = 'REGULAR'
           AND s.spell_status = 'active') AS spell_start,

@@ -1,4 +1,4 @@
--- Shared CTEs: the scoring population at 2026-02-10 as a spine (needs lifecycle_base).
+-- Shared CTEs: the scoring population at 2026-02-10 as a spine (needs lifecycle).
 spine AS (
     SELECT CAST(c.member_id AS VARCHAR) || '_2026-02-10' AS sample_id, c.member_id,
            DATE '2026-02-10' AS reference_date, any_value(c.branch_id) AS branch_id,

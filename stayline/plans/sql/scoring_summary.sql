@@ -1,4 +1,4 @@
--- with: lifecycle_base, score_base
+-- with: lifecycle, score_base
 , k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY model_version, member_id ORDER BY scored_at DESC, prediction_id DESC) AS rn
                        FROM tiered WHERE score_date = DATE '2026-02-09') WHERE rn = 1),
 kp AS (SELECT *, CASE WHEN risk_tier = 'HIGH' AND churn_type IN ('BEHAVIORAL', 'FINANCIAL', 'FULL') THEN 'PB_HIGH_' || churn_type

@@ -1,4 +1,4 @@
--- with: lifecycle_base
+-- with: lifecycle
 SELECT branch_id, segmento, count(*) AS contracts, count(DISTINCT member_id) AS members,
        count(*) FILTER (WHERE membership_status = 'active') AS active,
        count(*) FILTER (WHERE membership_status = 'expired') AS expired,

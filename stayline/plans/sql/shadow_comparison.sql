@@ -1,4 +1,4 @@
--- with: lifecycle_base, score_base
+-- with: lifecycle, score_base
 , k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY model_version, member_id, score_date ORDER BY scored_at DESC, prediction_id DESC) AS rn
                        FROM tiered WHERE model_version IN ('v20251102_230947', 'v20260104_120301')) WHERE rn = 1),
 p AS (SELECT a.member_id, a.score_date, a.churn_probability AS pa, b.churn_probability AS pb, a.risk_tier AS ta, b.risk_tier AS tb,

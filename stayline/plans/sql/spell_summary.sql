@@ -1,4 +1,4 @@
--- with: lifecycle_base
+-- with: lifecycle
 , m AS (SELECT *, CASE WHEN duration_days IS NULL THEN NULL
                        WHEN duration_days >= 0 THEN CAST((2 * duration_days * 1000 + 3044) // 6088 AS DOUBLE) / 10
                        ELSE -CAST((2 * (-duration_days) * 1000 + 3044) // 6088 AS DOUBLE) / 10 END AS months

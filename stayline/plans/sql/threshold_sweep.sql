@@ -1,4 +1,4 @@
--- with: lifecycle_base, score_base
+-- with: lifecycle, score_base
 , t AS (SELECT CAST(i * 5 AS DECIMAL(3, 0)) / 100 AS threshold FROM range(1, 20) r(i))
 SELECT v.model_version, CAST(t.threshold AS DECIMAL(3, 2)) AS threshold,
        count(*) FILTER (WHERE v.churn_probability >= t.threshold) AS flagged,

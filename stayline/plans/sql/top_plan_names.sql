@@ -1,4 +1,4 @@
--- with: lifecycle_base
+-- with: lifecycle
 SELECT membership_name, segmento, count(*) AS contracts, count(DISTINCT member_id) AS members,
        count(*) FILTER (WHERE membership_status = 'active') AS active
 FROM contracts GROUP BY membership_name, segmento

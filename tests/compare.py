@@ -14,8 +14,10 @@ TABLES = ("members", "memberships", "entries", "receivables", "score_history",
           "executions", "playbooks")
 
 
-def duck(data_dir: str, sql: str):
+def duck(data_dir: str, sql: str, tables: dict | None = None):
     con = duckdb.connect()
+    for name, table in (tables or {}).items():
+        con.register(name, table)
     for t in TABLES:
         p = os.path.join(data_dir, f"{t}.parquet")
         if glob.glob(p):
@@ -53,8 +55,8 @@ def rows_of_spark(df):
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
-def assert_same(df, data_dir: str, sql: str, rel_tol: float = 1e-6):
-    cols, ref = duck(data_dir, sql)
+def assert_same(df, data_dir: str, sql: str, rel_tol: float = 1e-6, tables: dict | None = None):
+    cols, ref = duck(data_dir, sql, tables)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     got = sorted(rows_of_spark(df), key=_key)
     want = sorted((tuple(_norm(v) for v in r) for r in ref), key=_key)
