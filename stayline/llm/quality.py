@@ -23,7 +23,7 @@ from stayline.llm.words import mix64, span_hashes, text_slices, word_bounds
 
 FEATURES = 1 << 18
 #: At most about this many labelled documents are read to fit the classifier.
-SAMPLE_DOCUMENTS = 12_000
+SAMPLE_DOCUMENTS = 8_000
 STEPS = 300
 #: Standard errors between a feature's shares in good and bad texts from which it counts.
 CLEAR = 8.0
@@ -69,8 +69,8 @@ def _fit(sets: list[np.ndarray], good: np.ndarray) -> tuple[np.ndarray, float]:
     take part, so that chance finds among many rare words carry no weight.
     """
     sizes, n = np.array([len(x) for x in sets]), len(sets)
-    flat, doc = np.concatenate(sets), np.repeat(np.arange(n), sizes)
-    seen, seen_good = (np.bincount(flat, weights, FEATURES) for weights in (None, good[doc].astype(float)))
+    flat, doc = np.concatenate(sets), np.repeat(np.arange(n, dtype=np.int32), sizes)
+    seen, seen_good = np.bincount(flat, minlength=FEATURES), np.bincount(flat[good[doc]], minlength=FEATURES)
     share, spread = seen / n, 1 / good.sum() + 1 / (~good).sum()
     gap = np.abs(seen_good / good.sum() - (seen - seen_good) / (~good).sum())
     kept = ((gap > CLEAR * np.sqrt(share * (1 - share) * spread)) & (seen >= 3))[flat]
