@@ -16,7 +16,7 @@ from stayline.llm.tables import stored
 
 MOST_COPIES = 3
 #: Documents per slice of a source's queue, about; slices only spread the work.
-SLICE_DOCUMENTS = 20_000
+SLICE_DOCUMENTS = 2_000
 SEED = 17
 
 
