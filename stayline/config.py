@@ -7,7 +7,7 @@ clock, so a past day can be replayed by passing its dates.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 # Branches whose members and visits are analysed; others are out of scope.
 IN_SCOPE_BRANCHES = (345, 181, 59, 233, 401, 166, 33, 6, 149)
@@ -57,14 +57,24 @@ class Settings:
         "checkins_last_7d", "checkins_last_14d", "checkins_last_30d",
         "checkins_last_90d", "days_since_last_checkin", "checkin_trend",
         "avg_weekly_checkins_90d", "checkin_consistency")
+    # largest share of missing values with which a day may still be scored: visit
+    # features are missing for members who never came, the others by their own rules
+    scoring_null_limits: tuple[tuple[str, float], ...] = (
+        ("checkins_last_7d", 0.80), ("checkins_last_14d", 0.80), ("checkins_last_30d", 0.80),
+        ("checkins_last_90d", 0.80), ("days_since_last_checkin", 0.80), ("checkin_trend", 0.80),
+        ("avg_weekly_checkins_90d", 0.80), ("checkin_consistency", 0.80),
+        ("weekend_ratio", 0.80), ("peak_hour_ratio", 0.80), ("payment_regularity", 0.50),
+        ("days_until_contract_end", 0.25), ("days_since_last_payment", 0.25),
+        ("tenure_days", 0.05))
     drift_baseline: tuple[dt.date, dt.date] = (_d("2025-06-01"), _d("2025-12-01"))
     outcome_window_days: int = 60
+    # age in days at which issued scores are verified
+    verification_age: tuple[int, int] = (30, 35)
     # scores: the shadow version scored beside production, the version it is
     # compared with, and the scoring day summarised by default
     shadow_version: str = "v20260104_120301"
     compare_version: str = "v20251102_230947"
     summary_day: dt.date = _d("2026-02-09")
-    extra: dict = field(default_factory=dict, compare=False)
 
     def with_(self, **kw) -> "Settings":
         return replace(self, **kw)

@@ -5,19 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) shipped to every executor instead of shuffled.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def small_dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
-
-    The size is checked with a bounded count (at most ``max_rows + 1`` rows are
-    read); a larger table is returned unmarked and joined by shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def one_row(*frames: DataFrame) -> DataFrame:
     """Put the columns of several one-row aggregates side by side in one row.

@@ -22,6 +22,27 @@ from pyspark.sql import functions as F
 STEP_KEY = ["member_id", "playbook_id", "step_number", "action_type", "prediction_date"]
 
 
+def changed_steps(executions: DataFrame, known: DataFrame) -> DataFrame:
+    """Rows of every execution_id that ``known`` lacks or holds with other values.
+
+    The rows of an id are compared by their number and the exact sum of their
+    hashes, so neither their order nor repeated rows matter.
+    """
+    def digest(df):
+        h = F.xxhash64(*executions.columns).cast("decimal(20,0)")
+        return df.groupBy("execution_id").agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h"))
+
+    ids = digest(executions).subtract(digest(known)).select(F.col("execution_id").alias("_id"))
+    return executions.join(ids, F.col("execution_id").eqNullSafe(F.col("_id")), "left_semi")
+
+
+def current_steps(log: DataFrame) -> DataFrame:
+    """The log's rows as last loaded: of each execution_id, those of its latest load."""
+    latest = F.max("loaded_at").over(Window.partitionBy("execution_id"))
+    return log.withColumn("_latest", latest).where(F.col("loaded_at") == F.col("_latest")) \
+        .drop("_latest", "loaded_at")
+
+
 def collapse_double_logs(executions: DataFrame, minutes: int = 10) -> DataFrame:
     """One row per logged execution group: its first row's id and time."""
     k = [F.col(c) for c in STEP_KEY]

@@ -43,9 +43,13 @@ def outcome_category(tier: Column, churned: Column, contacted: Column) -> Column
 
 def latest_tiers(history: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Per (model_version, member): tier of the member's latest-scored row on the
-    version's last scoring day."""
+    version's last scoring day.
+
+    The last days are one row per trained model, so they are broadcast; a shuffle
+    on the version would send the whole history to a few tasks.
+    """
     last_day = history.groupBy("model_version").agg(F.max("score_date").alias("_last"))
-    on_last = history.join(last_day, "model_version") \
+    on_last = history.join(F.broadcast(last_day), "model_version") \
         .where(F.col("score_date") == F.col("_last"))
     latest = latest_per(on_last.select("model_version", "member_id", "scored_at", "prediction_id",
                                        "churn_probability"),
@@ -82,6 +86,12 @@ def due_for_verification(history: DataFrame, as_of: dt.date, min_age: int = 30,
                                                      F.date_sub(a, min_age)))
 
 
+# The table of issued scores: imported and own scores with their later outcomes.
+SCORE_TABLE = ("prediction_id bigint, member_id bigint, branch_id bigint, "
+               "scored_at timestamp_ntz, score_date date, churn_probability decimal(5,4), "
+               "churn_type string, model_version string, issued_here boolean, "
+               "actual_churned boolean, outcome_category string, tier_movement string, "
+               "outcome_verified_at date")
 OUTCOME_COLUMNS = ["actual_churned", "outcome_category", "tier_movement", "outcome_verified_at"]
 
 
@@ -95,6 +105,30 @@ def with_outcome_columns(history: DataFrame) -> DataFrame:
     return h
 
 
+def score_table_rows(scores: DataFrame, issued_here: bool) -> DataFrame:
+    """``scores`` in the form of the score table, without outcomes yet."""
+    s = with_outcome_columns(scores).withColumn("issued_here", F.lit(issued_here))
+    return s.select(*[c.split()[0] for c in SCORE_TABLE.split(", ")])
+
+
+def own_prediction_id() -> Column:
+    """Id of a score issued here: the same on a re-run, and negative, which imported ids are not."""
+    key = F.xxhash64("member_id", "score_date", "model_version")
+    return F.lit(-1).cast("long") - F.shiftrightunsigned(key, 1)
+
+
+def take_in_scores(stored: DataFrame, imported: DataFrame) -> DataFrame:
+    """Rows of the score table's due days after the import brought new or corrected scores.
+
+    Verified rows and scores issued here stay as stored; every other row is
+    taken from the import as it is now.
+    """
+    keep = stored.where(F.col("outcome_verified_at").isNotNull() | F.col("issued_here"))
+    new = score_table_rows(imported, False).join(keep.select("prediction_id"), "prediction_id",
+                                                 "left_anti")
+    return keep.unionByName(new)
+
+
 def apply_outcomes(history: DataFrame, verified: DataFrame) -> DataFrame:
     """Keyed update by prediction_id: fill the outcome columns of rows not verified yet.
 
@@ -207,12 +241,3 @@ def shadow_comparison(history: DataFrame, events: DataFrame, a: str, b: str,
         F.avg(F.when(ver, (F.col("pa").cast("double") - y) ** 2)).alias("brier_a"),
         F.avg(F.when(ver, (F.col("pb").cast("double") - y) ** 2)).alias("brier_b"))
     return g
-
-
-def latest_outcome_event(events: DataFrame) -> DataFrame:
-    """Per member, the outcome of the spell ending last (an open end counts as latest)."""
-    key = F.struct(F.col("spell_end").isNotNull().alias("closed"),
-                   F.datediff(F.lit("1970-01-01").cast("date"), F.col("spell_end")).alias("neg"),
-                   F.col("segmento").alias("seg"), (-F.col("spell_num")).alias("num"))
-    return events.groupBy("member_id").agg(F.min_by("evento", key).alias("last_evento"))
-

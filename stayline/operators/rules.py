@@ -1,8 +1,8 @@
 """Scoring rules: risk tier, churn type, playbook choice and the playbook catalogue.
 
 All rules are column expressions; the playbook catalogue is a fixed-size
-dimension (a handful of rows that does not grow with the data), so it is
-joined by broadcast once its size has been checked.
+dimension (a handful of rows that does not grow with the data), joined plainly:
+Spark broadcasts it by its size in bytes.
 """
 
 from __future__ import annotations
@@ -11,9 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.config import DEFAULT, Settings
-from stayline.functions.joins import small_dimension
 
-TIER_RANK = {"LOW": 0, "MEDIUM": 1, "HIGH": 2}
 # Playbook of each (tier, churn type); DEFAULT takes its tier's FINANCIAL playbook.
 PLAYBOOK_OF = {
     ("HIGH", "BEHAVIORAL"): "PB_HIGH_BEHAVIORAL",
@@ -70,7 +68,6 @@ def playbook_steps(playbooks: DataFrame) -> DataFrame:
 def with_playbook(df: DataFrame, playbooks: DataFrame, tier: str = "risk_tier",
                   ctype: str = "churn_type") -> DataFrame:
     """Add ``playbook_id`` and its ``priority`` (NULL if the catalogue lacks it)."""
-    cat = small_dimension(playbooks.select(F.col("playbook_id").alias("_pb"),
-                                           F.col("priority").alias("priority")))
+    cat = playbooks.select(F.col("playbook_id").alias("_pb"), "priority")
     d = df.withColumn("playbook_id", playbook_id(F.col(tier), F.col(ctype)))
     return d.join(cat, d["playbook_id"] == cat["_pb"], "left").drop("_pb")

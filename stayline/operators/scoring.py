@@ -36,40 +36,21 @@ def fixed_limits(settings: Settings = DEFAULT,
             for f in gated}
 
 
-def null_shares(features: DataFrame, gated: tuple[str, ...] = GATED_FEATURES) -> DataFrame:
-    """(feature, null_share) of the gated features, in one scan."""
-    one = features.agg(F.count(F.lit(1)).alias("_n"),
-                       *[F.count_if(F.col(f).isNull()).alias(f) for f in gated])
-    long = one.unpivot("_n", list(gated), "feature", "_nulls")
-    share = F.when(F.col("_n") > 0, F.col("_nulls") / F.col("_n")).otherwise(F.lit(0.0))
-    return long.select("feature", share.alias("null_share"))
-
-
 def null_rate_report(features: DataFrame, settings: Settings = DEFAULT,
-                     gated: tuple[str, ...] = GATED_FEATURES,
-                     train_shares: dict[str, float] | None = None,
-                     tolerance: float = 0.10) -> DataFrame:
-    """Per feature: share of NULL rows, the allowed share and whether it passes (one scan).
+                     limits: dict[str, float] | None = None) -> DataFrame:
+    """Per gated feature: share of NULL rows, the allowed share and whether it passes.
 
-    Without ``train_shares`` the allowed share is the fixed limit.  Given the
-    NULL shares of a model's training rows, a feature may be missing as often
-    as in training plus the larger of ``tolerance`` and three binomial
-    standard errors at the day's row count, and never less than its fixed limit.
+    One scan; the limits (``fixed_limits`` unless given) do not depend on the
+    number of rows.  A population without rows has no missing values.
     """
-    fixed = fixed_limits(settings, gated)
+    limits = limits or fixed_limits(settings)
     one = features.agg(F.count(F.lit(1)).alias("_n"),
-                       *[F.count_if(F.col(f).isNull()).alias(f) for f in gated])
-    long = one.unpivot("_n", list(gated), "feature", "_nulls")
-    limit = F.create_map(*[x for f in gated for x in (F.lit(f), F.lit(float(fixed[f])))])[
-        F.col("feature")]
-    if train_shares is not None:
-        p = F.create_map(*[x for f in gated for x in (
-            F.lit(f), F.lit(float(train_shares.get(f, 0.0))))])[F.col("feature")]
-        band = F.greatest(F.lit(tolerance),
-                          3 * F.sqrt(p * (1 - p) / F.greatest(F.col("_n"), F.lit(1))))
-        limit = F.greatest(limit, p + band)
+                       *[F.count_if(F.col(f).isNull()).alias(f) for f in limits])
+    long = one.unpivot("_n", list(limits), "feature", "_nulls")
+    limit = F.create_map(*[x for f, m in limits.items() for x in (F.lit(f), F.lit(float(m)))])
     share = F.when(F.col("_n") > 0, F.col("_nulls") / F.col("_n")).otherwise(F.lit(0.0))
-    return long.select("feature", share.alias("null_share"), limit.alias("max_share")) \
+    return long.select("feature", share.alias("null_share"),
+                       limit[F.col("feature")].alias("max_share")) \
         .withColumn("passed", F.col("null_share") <= F.col("max_share"))
 
 

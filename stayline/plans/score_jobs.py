@@ -2,8 +2,9 @@
 (spark, data_dir).
 
 Stateful jobs (outcome updates, the execution log) keep their tables under the
-session's workspace in a folder derived from ``data_dir``, so running a job
-again on the same extracts changes nothing.
+session's workspace in a folder derived from ``data_dir``.  Running a job again
+on the same extracts changes nothing; once rows were added or corrected, it
+returns what a first run on them would, except for outcomes already verified.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from stayline.config import DEFAULT, Settings
 from stayline.functions.exprs import lit_date
-from stayline.functions.joins import small_dimension
 from stayline.operators import executions as EX
 from stayline.operators import features as FT
 from stayline.operators import outcomes as OC
@@ -138,7 +138,7 @@ def risk_worklist(spark, data_dir, settings: Settings = DEFAULT) -> DataFrame:
         .groupBy("playbook_id").agg(F.first("type").alias("first_step_type"))
     state = lay.events.groupBy("member_id").agg(
         F.min_by("evento", latest_segment_key()).alias("_last_evento"))
-    j = t.join(small_dimension(first), "playbook_id", "left").join(state, "member_id", "left")
+    j = t.join(first, "playbook_id", "left").join(state, "member_id", "left")
     return j.select("member_id", "branch_id", "score_date", "churn_probability", "risk_tier",
                     "playbook_id", "first_step_type",
                     F.when(F.col("_last_evento") == "MIGRACAO", "MIGRADO").otherwise("EM_RISCO")
@@ -152,29 +152,40 @@ VERIFICATION_COLUMNS = ["prediction_id", "member_id", "score_date", "model_versi
                         "outcome_verified_at"]
 
 
-def verify_due_scores(lay: Layers, as_of: dt.date) -> DataFrame:
-    h = lay.src.score_history
-    due = OC.due_for_verification(h, as_of)
-    v = OC.verify(due, h, lay.events, lay.src.executions, lay.settings)
-    return v.withColumn("outcome_verified_at", lit_date(as_of))
+def score_table(spark: SparkSession, data_dir: str) -> PartitionedTable:
+    """Issued scores by score_date: those of ``daily_scoring`` from the day they are
+    issued, imported ones from the day they fall due for verification."""
+    return PartitionedTable(spark, state_root(spark, data_dir, "history"), "score_date",
+                            OC.SCORE_TABLE)
 
 
 def outcome_verification(spark, data_dir, settings: Settings = DEFAULT,
                          as_of: dt.date | None = None) -> DataFrame:
-    """Verify scores 30 to 35 days old and update them in the score history table.
+    """Verify scores 30 to 35 days old (``settings.verification_age``) in the score table.
 
-    The history table (the issued scores plus outcome columns, partitioned by
-    score_date) is updated in place: only the due days' partitions are read and
-    replaced, and rows verified by an earlier run keep their outcome.
+    Covers imported scores and those issued by ``daily_scoring``.  Only the due
+    days' partitions are read and replaced; rows verified by an earlier run keep
+    their outcome.
     """
     as_of = as_of or settings.cutoff
     lay = Layers(spark, data_dir, settings.with_(cutoff=as_of))
-    table = PartitionedTable(spark, state_root(spark, data_dir, "history"), "score_date")
-    table.create(OC.with_outcome_columns(lay.src.score_history))
-    due_rows = OC.due_for_verification(table.read(), as_of)
-    verified = verify_due_scores(lay, as_of)
-    table.replace_partitions(OC.apply_outcomes(due_rows, verified))
-    due = OC.due_for_verification(table.read(), as_of)
+    table = score_table(spark, data_dir)
+    imported = lay.src.score_history
+    scores_now = imported
+    rows = OC.score_table_rows(OC.due_for_verification(imported, as_of, *settings.verification_age),
+                               False)
+    if table.exists():
+        own = table.read().where("issued_here").select(*imported.columns)
+        scores_now = imported.unionByName(own)
+        rows = OC.take_in_scores(
+            OC.due_for_verification(table.read(), as_of, *settings.verification_age),
+            OC.due_for_verification(imported, as_of, *settings.verification_age))
+    open_rows = rows.where(F.col("outcome_verified_at").isNull()).select(*imported.columns)
+    verified = OC.verify(open_rows, scores_now, lay.events, lay.src.executions, settings) \
+        .withColumn("outcome_verified_at", lit_date(as_of))
+    table.replace_partitions(OC.apply_outcomes(rows, verified))
+    due = OC.due_for_verification(table.read(), as_of, *settings.verification_age) \
+        .where(F.col("outcome_verified_at").isNotNull())
     return due.withColumn("risk_tier", rules.risk_tier(F.col("churn_probability"), settings)) \
         .select(*VERIFICATION_COLUMNS)
 
@@ -225,17 +236,20 @@ def model_health_check(spark, data_dir, settings: Settings = DEFAULT) -> DataFra
 
 def ingest_executions(spark: SparkSession, executions: DataFrame, history: DataFrame,
                       log_path: str) -> DataFrame:
-    """Collapse double logs, link to scores and append groups not yet in the log.
+    """Append new and corrected steps to the log; returns it without double logs, linked.
 
-    Appends only execution ids the log lacks, so re-loading the same rows (or
-    replaying after a failed write) adds nothing.
+    The log keeps the steps as they were loaded, so re-loading the same rows (or
+    replaying after a failed write) adds nothing.  Groups and links are worked
+    out on reading: a late step can still open or join a group, and a step is
+    linked as soon as its score is known.
     """
-    linked = EX.link_to_scores(EX.collapse_double_logs(executions), history)
+    new = executions
     if path_exists(spark, f"{log_path}/_SUCCESS"):
-        known = spark.read.parquet(log_path).select("execution_id")
-        linked = linked.join(known, "execution_id", "left_anti")
-    linked.write.mode("append").parquet(log_path)
-    return spark.read.parquet(log_path)
+        new = EX.changed_steps(executions, EX.current_steps(spark.read.parquet(log_path)))
+    loaded = F.lit(dt.datetime.now()).cast("timestamp_ntz")
+    new.withColumn("loaded_at", loaded).write.mode("append").parquet(log_path)
+    steps = EX.current_steps(spark.read.parquet(log_path))
+    return EX.link_to_scores(EX.collapse_double_logs(steps), history)
 
 
 def execution_log_ingest(spark, data_dir, settings: Settings = DEFAULT) -> DataFrame:

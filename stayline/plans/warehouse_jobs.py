@@ -13,13 +13,23 @@ from stayline.operators import kpis as K
 from stayline.operators import lifecycle
 from stayline.operators import visit_reports as VR
 from stayline.plans.layers import Layers
-from stayline.session import workspace
+from stayline.session import state_root
 from stayline.sources.layer_store import LayerStore
+from stayline.sources.raw import content_tag
 
 KPI_COLUMNS = ["member_id", "segmento_atual", "is_active", "total_spells", "total_churns",
                "total_migracoes", "total_checkins_2025", "avg_checkins_per_week",
                "dias_sem_checkin", "receita_total_paga"]
 WAREHOUSE_LAYERS = ("contracts", "spells", "spell_events", "member_kpis")
+WAREHOUSE_INPUTS = ("members", "memberships", "entries", "receivables")
+
+
+def next_run(store: LayerStore, tag: str) -> str:
+    """The newest run of the inputs named by ``tag`` if it is unfinished, else a new run."""
+    runs = [v for v in store.versions(WAREHOUSE_LAYERS[0]) if v.endswith(f"-{tag}")]
+    if runs and not store.is_complete(WAREHOUSE_LAYERS[-1], runs[-1]):
+        return runs[-1]
+    return f"{dt.datetime.now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}-{tag}"
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
@@ -28,13 +38,14 @@ def build_warehouse(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
     Each layer is written whole as version ``run_id`` and published atomically;
     each next layer is computed from the previous one read back from storage,
-    which keeps every stage's lineage short.  Re-running with the same
-    ``run_id`` after a failure reuses the layers already committed and rebuilds
-    from the first one that is not.
+    which keeps every stage's lineage short.  A run that stopped before its last
+    layer is continued by the next call on the same files and settings: layers
+    already committed are reused and the build goes on from the first one that
+    is not.  After a finished run, or once a file has changed, all is rebuilt.
     """
-    root = root or f"{workspace(spark)}/warehouse"
-    run_id = run_id or f"{dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    root = root or state_root(spark, data_dir, "warehouse")
     store = LayerStore(spark, root)
+    run_id = run_id or next_run(store, content_tag(spark, data_dir, WAREHOUSE_INPUTS, settings))
     lay = Layers(spark, data_dir, settings)
     contracts = store.write("contracts", lay.contracts, run_id)
     spells = store.write("spells", lifecycle.spells_from_contracts(contracts, settings), run_id)

@@ -7,9 +7,11 @@ DataFrames: filters and projections applied later reach the Parquet scan.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ACTION = T.StructType([
@@ -114,6 +116,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def content_tag(spark: SparkSession, data_dir: str, tables, *parameters) -> str:
+    """Short name of the present state of some extracts, and of a job's parameters.
+
+    It changes when a file is added, removed or written again.  Only the files'
+    paths, lengths and times are read, never their content.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(data_dir, t) for t in tables])
+             .select(F.xxhash64("path", "length", "modificationTime").alias("h")))
+    r = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor("h").alias("h")).first()
+    text = f"{r['n']}|{r['h']}|{parameters!r}"
+    return hashlib.sha1(text.encode()).hexdigest()[:12]
+
+
 class Sources:
     """The raw extracts of one data folder, read lazily and typed.
 

@@ -43,7 +43,7 @@ def test_daily_scoring_rerun_keeps_one_history_row_per_member(spark, sf0001):
     second = model_jobs.daily_scoring(spark, sf0001)
     assert _sorted(first) == _sorted(second)
     root = state_root(spark, sf0001, "scoring")
-    history = spark.read.parquet(f"{root}/history")
+    history = score_jobs.score_table(spark, sf0001).read().where("issued_here")
     day = history.where(F.col("score_date") == F.lit(DEFAULT.cutoff))
     assert day.count() == day.select("member_id", "model_version").distinct().count() == first.count()
     preds = spark.read.parquet(f"{root}/predictions").where(F.col("score_date") == F.lit(DEFAULT.cutoff))
