@@ -1,7 +1,7 @@
 """The warehouse layers derived from one folder of raw extracts.
 
 ``Layers`` builds contracts, spells and spell outcomes lazily from the typed
-sources; nothing runs until an action.  Jobs that need several layers share
+sources (or from ``sources``, an object with the same tables); nothing runs until an action.  Jobs that need several layers share
 one ``Layers`` so Spark sees one lineage and can reuse exchanges.
 """
 
@@ -22,12 +22,12 @@ from stayline.sources.raw import Sources
 
 class Layers:
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
-                 cutoff=None, only_members: DataFrame | None = None):
+                 cutoff=None, sources=None):
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
         self.cutoff = cutoff or settings.cutoff
-        self.src = Sources(spark, data_dir, only_members)
+        self.src = sources or Sources(spark, data_dir)
 
     @cached_property
     def members(self) -> DataFrame:
