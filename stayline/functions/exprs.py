@@ -8,7 +8,6 @@ value such as 28.75 rounds the same way every time (half away from zero).
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,15 +68,6 @@ def cents(amount: Column) -> Column:
     return (amount * 100).cast("long")
 
 
-def round_double(x: Column, places: int) -> Column:
-    """Half-away-from-zero rounding of a ratio given as a double.
-
-    Spark's ``round`` on doubles is half-up on the decimal expansion, which is
-    what SQL engines do for the shares used in reports.
-    """
-    return F.round(x, places)
-
-
 def yyyymmdd(d: Column) -> Column:
     return F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)
 
@@ -107,16 +97,3 @@ def month_starts_between(first: Column, last: Column) -> Column:
 
 def first_month_start_on_or_after(d: Column) -> Column:
     return F.when(F.dayofmonth(d) == 1, d).otherwise(F.add_months(F.trunc(d, "month"), 1))
-
-
-def latest_first(order_col: Column) -> Column:
-    """Sort key that ranks a NULL (open-ended) date as the latest."""
-    return F.struct(order_col.isNull().alias("open"), order_col.alias("v"))
-
-
-def in_scope(col: Column, branches: Iterable[int]) -> Column:
-    return col.isin(list(branches))
-
-
-def nan_to_null(c: Column) -> Column:
-    return F.when(F.isnan(c), F.lit(None)).otherwise(c)

@@ -21,16 +21,11 @@ QUANTILES = [i / 10 for i in range(11)]
 
 
 def long_values(df: DataFrame, features: list[str]) -> DataFrame:
-    """(feature, value) rows with booleans and decimals as doubles; NULLs dropped."""
+    """(side, feature, value) rows with booleans and decimals as doubles; NULLs dropped."""
     cols = [F.col(f).cast("int").cast("double").alias(f) if dict(df.dtypes)[f] == "boolean"
             else F.col(f).cast("double").alias(f) for f in features]
-    wide = df.select(*cols).withColumn("_one", F.lit(1))
-    long = wide.unpivot("_one", features, "feature", "value")
-    return long.where(F.col("value").isNotNull() & ~F.isnan("value")).select("feature", "value")
-
-
-def value_counts(df: DataFrame, features: list[str]) -> DataFrame:
-    return long_values(df, features).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    long = df.select("side", *cols).unpivot("side", features, "feature", "value")
+    return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
 def decile_edges(base_counts: DataFrame) -> DataFrame:
@@ -77,16 +72,14 @@ def binned(counts: DataFrame, edges: DataFrame, open_ended: bool = False) -> Dat
             .agg(F.sum("cnt").alias("cnt")))
 
 
-def side_counts(baseline: DataFrame, current: DataFrame, features: list[str]) -> DataFrame:
-    """Counts per (side, feature, value) of both frames, checkpointed.
+def side_counts(sided: DataFrame, features: list[str]) -> DataFrame:
+    """Counts per (side, feature, value), checkpointed.
 
     The result is small (bounded by the value domains) and is read several
     times by the decile and binning steps; checkpointing it to the shared
     checkpoint folder keeps those plans short and survives executor loss.
     """
-    both = (long_values(baseline, features).withColumn("side", F.lit("b"))
-            .unionByName(long_values(current, features).withColumn("side", F.lit("c"))))
-    counts = both.groupBy("side", "feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = long_values(sided, features).groupBy("side", "feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
     checkpoint_dir(counts.sparkSession)
     return counts.checkpoint()
 
@@ -94,9 +87,21 @@ def side_counts(baseline: DataFrame, current: DataFrame, features: list[str]) ->
 def psi_table(baseline: DataFrame, current: DataFrame, features: list[str],
               min_rows: int = 10, alert: float = 0.20, warning: float = 0.10,
               open_ended: bool = False) -> DataFrame:
-    """Per feature: PSI to 4 places, both means and ALERT / WARNING / OK."""
-    spark = baseline.sparkSession
-    counts = side_counts(baseline, current, features)
+    """``psi_of_sides`` of two separate frames, such as a model's training rows and
+    the day's scored population."""
+    sided = baseline.select(*features, F.lit("b").alias("side")).unionByName(
+        current.select(*features, F.lit("c").alias("side")))
+    return psi_of_sides(sided, features, min_rows, alert, warning, open_ended)
+
+
+def psi_of_sides(sided: DataFrame, features: list[str], min_rows: int = 10, alert: float = 0.20,
+                 warning: float = 0.10, open_ended: bool = False) -> DataFrame:
+    """Per feature: PSI to 4 places, both means and ALERT / WARNING / OK.
+
+    ``side`` is ``b`` on the rows of the baseline and ``c`` on the current ones.
+    """
+    spark = sided.sparkSession
+    counts = side_counts(sided, features)
     bc = counts.where(F.col("side") == "b").drop("side")
     cc = counts.where(F.col("side") == "c").drop("side")
     feats = spark.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, _ord int")

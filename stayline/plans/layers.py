@@ -78,14 +78,17 @@ class Layers:
     @cached_property
     def stable_events(self) -> DataFrame:
         """Spell outcomes (which carry every spell column), checkpointed once for the
-        jobs that read them several times."""
-        return checkpointed(self.events)
+        jobs that read them several times; made from ``stable_contracts``, so the
+        entries are searched for aggregator visits only once."""
+        spells = lifecycle.spells_from_contracts(self.stable_contracts, self.settings)
+        return checkpointed(lifecycle.spell_outcomes(spells, self.settings, cutoff=self.cutoff))
 
     @cached_property
     def stable_contracts(self) -> DataFrame:
         return checkpointed(self.contracts.select(
-            "member_id", "segmento", "start_date", "end_date", "data_efetiva_fim",
-            "membership_status", "branch_id"))
+            "member_id", "member_membership_id", "membership_id", "membership_name", "segmento",
+            "start_date", "end_date", "data_efetiva_fim", "membership_status", "branch_id",
+            "branch_name"))
 
     @cached_property
     def spine(self) -> DataFrame:

@@ -163,7 +163,8 @@ def feature_drift(spark, data_dir, settings: Settings = DEFAULT,
                   current: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """PSI of every sample feature between the baseline and the current window.
 
-    Features are built only for the samples inside the two windows.
+    Features are built only for the samples inside the two windows, once for both;
+    a sample that lies in both counts on both sides.
     """
     lay = Layers(spark, data_dir, settings)
     b0, b1 = settings.drift_baseline
@@ -172,5 +173,6 @@ def feature_drift(spark, data_dir, settings: Settings = DEFAULT,
     in_base = (r >= lit_date(b0)) & (r < lit_date(b1))
     in_cur = (r >= lit_date(c0)) & (r < lit_date(c1))
     s = lay.with_features(lay.spine.where(in_base | in_cur))
-    return drift.psi_table(s.where(in_base), s.where(in_cur), FT.ALL_FEATURE_COLUMNS,
-                           alert=settings.psi_alert, warning=settings.psi_warning)
+    sides = F.array_compact(F.array(F.when(in_base, "b"), F.when(in_cur, "c")))
+    return drift.psi_of_sides(s.withColumn("side", F.explode(sides)), FT.ALL_FEATURE_COLUMNS,
+                              alert=settings.psi_alert, warning=settings.psi_warning)

@@ -295,7 +295,8 @@ def scoring_population(spark, data_dir, settings: Settings = DEFAULT,
 
 def scoring_features(lay: Layers, as_of: dt.date) -> DataFrame:
     """The population at ``as_of`` with all model features computed at that date."""
-    spine = scoring_spine(_population(lay, as_of), as_of)
+    spine = scoring_spine(scoring.scoring_population(lay.stable_contracts, lay.stable_events,
+                                                     as_of), as_of)
     return lay.with_features(spine)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.config import DEFAULT, Settings
+from stayline.functions.exprs import is_visit
 from stayline.operators import kpis as K
 from stayline.operators import lifecycle
 from stayline.operators import visit_reports as VR
@@ -161,4 +162,6 @@ def hourly_visits(spark, data_dir, settings: Settings = DEFAULT) -> DataFrame:
 
 def approx_branch_visitors(spark, data_dir, settings: Settings = DEFAULT) -> DataFrame:
     """Approximate distinct visiting members per branch and month."""
-    return VR.approx_branch_visitors(Layers(spark, data_dir, settings).visits)
+    # a repeated entry does not change who visited, so none need removing
+    entries = Layers(spark, data_dir, settings).entries
+    return VR.approx_branch_visitors(entries.where(is_visit(F.col("entry_type"))))

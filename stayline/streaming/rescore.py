@@ -30,10 +30,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stayline.config import DEFAULT, Settings
 from stayline.functions.exprs import lit_date
-from stayline.operators import rules, scoring
+from stayline.operators import rules
 from stayline.operators.model import StackedModel
-from stayline.operators.samples import scoring_spine
 from stayline.plans.layers import Layers
+from stayline.plans.score_jobs import scoring_features
 from stayline.session import checkpointed
 from stayline.sources.partitioned_table import PartitionedTable
 from stayline.sources.raw import SCHEMAS
@@ -75,9 +75,7 @@ def rescore_members(spark: SparkSession, sources, model: StackedModel, as_of: dt
                     settings: Settings = DEFAULT) -> DataFrame:
     """Scores at ``as_of`` of the members in ``sources`` who hold an active REGULAR contract."""
     lay = Layers(spark, "", settings.with_(cutoff=as_of), sources=sources)
-    pop = scoring.scoring_population(lay.contracts, lay.spells, as_of)
-    feats = lay.with_features(scoring_spine(pop, as_of))
-    p = model.predict(feats)
+    p = model.predict(scoring_features(lay, as_of))
     tier = rules.risk_tier(F.col("probability"), settings)
     p = p.withColumn("risk_tier", tier).withColumn(
         "churn_type", rules.churn_type(F.col("risk_tier"), F.col("days_since_last_checkin"),
