@@ -3,6 +3,7 @@
 import datetime as dt
 
 from compare import duck
+from lifecycle_scan import lifecycle_tables
 from stayline.plans import lifecycle_jobs, sample_jobs, warehouse_jobs
 from stayline.plans.reference_sql import reference_sql
 
@@ -21,7 +22,7 @@ def test_branch_visitors_within_five_percent(spark, sf001):
 def test_spell_quantiles_are_actual_durations_near_their_rank(spark, sf001):
     rows = lifecycle_jobs.approx_spell_quantiles(spark, sf001).collect()
     sql = f"SELECT duration_days, segmento FROM ({reference_sql('membership_spells')}) t"
-    _, spells = duck(sf001, sql)
+    _, spells = duck(sf001, sql, lifecycle_tables(sf001))
     by_seg = {}
     for d, seg in spells:
         if d is not None:
@@ -45,7 +46,7 @@ def test_adaptive_folds_follow_the_greedy_rule(spark, sf001):
     sql = ("SELECT CAST(date_trunc('month', reference_date) AS DATE) AS m, count(*) AS n, "
            "count(*) FILTER (WHERE churned_in_30d) AS p "
            f"FROM ({reference_sql('training_sample_build')}) t GROUP BY 1")
-    _, monthly = duck(sf001, sql)
+    _, monthly = duck(sf001, sql, lifecycle_tables(sf001))
     rows = {m: (n, p) for m, n, p in monthly}
     windows, a, stop = [], dt.date(2024, 9, 1), dt.date(2025, 7, 1)
     while a < stop:
