@@ -44,6 +44,13 @@ def test_passages_are_found_despite_replaced_words(spark, documents):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {3, 4, 5, 6, 7}
 
 
+def test_short_passages_are_found_at_every_position(spark, documents):
+    items = [(n, " ".join(f"q{n}x{i}" for i in range(n))) for n in (8, 9, 10)]
+    rows = [(10 * n + before, "pad " * before + item + " end" * 9) for n, item in items for before in range(5)]
+    found = contaminated_documents(documents(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["equal_words"]) for r in found) == [(i, i // 10, i // 10) for i, _ in rows]
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "doc_id long, text string")
     benchmark = spark.createDataFrame([], "item_id long, text string")
