@@ -10,8 +10,10 @@ reaches the threshold; connected documents form a group.  The steps:
 3. Representatives that agree on a band share a bucket.  Each is first held
    against its bucket's smallest id only, so a large group costs one check
    per member.  What is then still apart within a bucket is compared pair by
-   pair; crowded buckets are first split by further bands.
-4. A pair counts after its full shingle sets have been compared.
+   pair.
+4. The texts of crowded buckets are compared where they share one of their
+   rarest shingles.  Similar sets always do, so no such pair is lost.
+5. A pair counts after its full shingle sets have been compared.
 
 A pair at the threshold of 0.8 misses all 32 bands with a probability of
 5e-8; a compact sketch of the coordinates screens pairs out only where it is
@@ -22,7 +24,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,10 @@ from stayline.llm.words import distinct_sets, mix64, shingle_hashes, text_slices
 SHINGLE_WORDS = 5
 PERCENT = 80
 BANDS, ROWS = 32, 4
-#: A bucket that would compare a member with more others, on average, is split by further bands first.
+#: The texts of a bucket that would compare a member with more others, on average, are compared by their rarest shingles.
 CROWDED = 64
+#: Shingles are counted by the last bits of their hashes; a shared count only makes a shingle look less rare.
+COUNTERS = 1 << 18
 
 SIGNATURE = ("id long, n_shingles long, set_a long, set_b long, sketch_a long, sketch_b long, "
              "bands array<long>")
@@ -114,6 +117,51 @@ def _similar(words: int, percent: int):
     return run
 
 
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (mix64(hashes) % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
+    """How many of the texts hold a shingle of each counter."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, _, data, at in text_slices(batch.column(0)):
+                hashes, _ = distinct_sets(*shingle_hashes(*word_hashes(data, at), words))
+                counts += np.bincount(_counter(hashes), minlength=COUNTERS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+    found = texts.select("text").mapInArrow(run, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _rarest(words: int, percent: int, counts: np.ndarray):
+    """A row for each of a text's rarest shingles, with its ``place`` in the order from rare to common.
+
+    Sets that reach the similarity share so many shingles that the first
+    common one in this order is among these in both.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end, data, at in text_slices(batch.column(batch.num_columns - 1)):
+                hashes, offsets = distinct_sets(*shingle_hashes(*word_hashes(data, at), words))
+                sizes = np.diff(offsets)
+                text = np.repeat(np.arange(len(sizes)), sizes)
+                often = counts[_counter(hashes)]
+                order = np.lexsort((hashes, often, text))
+                place = np.arange(len(hashes)) - offsets[:-1][text]
+                first = np.flatnonzero((place <= sizes[text] - (percent * sizes[text] + 99) // 100) & (often[order] > 1))
+                rows = batch.slice(start, end - start).take(pa.array(text[first]))
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns[:-1], pa.array(sizes[text[first]]), pa.array(place[first]), pa.array(hashes[order[first]].view(np.int64))],
+                    [*rows.schema.names[:-1], "n", "place", "shingle"])
+
+    return run
+
+
 def _may_link(percent: int) -> Column:
     """Whether sizes and sketches of a pair's sides leave room for the similarity."""
     small, large = F.least("n_shingles_a", "n_shingles_b"), F.greatest("n_shingles_a", "n_shingles_b")
@@ -147,24 +195,31 @@ def _crowding(rows: DataFrame) -> DataFrame:
                                > 2 * CROWDED * F.col("members")).alias("crowded")))
 
 
-def _still_apart(sets: DataFrame, percent: int) -> DataFrame:
+def _sharing_rare_shingles(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of all ``members`` (``id``, ``root``) of different groups whose shingle sets may be similar."""
+    full = stored(members.join(texts, "id").select("id", "root", "text"), "crowded")
+    rare = stored(full.mapInArrow(_rarest(words, percent, _shingle_counts(full, words)),
+                                  "id long, root long, n long, place long, shingle long"), "rarest")
+    a, b = (rare.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "root", "n", "place")]) for side in "ab")
+    # b is the smaller set.  What stands before the first common shingle is in one set only, and leaves too little in common if it is much.
+    needed = percent * (F.col("n_a") + F.col("n_b"))
+    left = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    b = b.where((100 + percent) * (F.col("n_b") - F.col("place_b")) >= 2 * percent * F.col("n_b"))
+    ordered = (F.col("n_a") > F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("id_a") < F.col("id_b")))
+    return (a.join(b, (a["shingle"] == b["shingle"]) & ordered & (F.col("root_a") != F.col("root_b")) & ((100 + percent) * left >= needed))
+            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+
+
+def _still_apart(sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs (a, b) of sets that share a bucket and may be similar, but have no group (``root``) in common yet."""
-    rows = sets.select("id", "root", F.posexplode("bands").alias("band", "bucket"))
-    found = []
-    for _ in range(BANDS):
-        rows = stored(rows.join(_crowding(rows), "bucket"), "buckets")
-        found.append(rows.where("not crowded").select("id", "root", "bucket"))
-        rows = rows.where("crowded").drop("crowded")
-        if rows.isEmpty():
-            break
-        # Similar texts share about a third of their bands, so they meet again under a further one.
-        rows = (rows.join(sets.select("id", "bands"), "id")
-                .select("id", "root", "bucket", "band", F.posexplode("bands").alias("next", "key")).where("next > band")
-                .select("id", "root", F.col("next").alias("band"), F.xxhash64("bucket", "key").alias("bucket")))
-    together = stored(reduce(DataFrame.union, found), "together")
-    one = together.withColumnRenamed("id", "a").join(_side(sets, "a"), "a")
+    rows = sets.select("id", "root", F.explode("bands").alias("bucket"))
+    rows = stored(rows.join(_crowding(rows), "bucket"), "buckets")
+    together = rows.where("not crowded")
+    one = together.select("bucket", "root", F.col("id").alias("a")).join(_side(sets, "a"), "a")
     other = together.select("bucket", F.col("id").alias("b"), F.col("root").alias("other")).join(_side(sets, "b"), "b")
-    return one.join(other, (one["bucket"] == other["bucket"]) & (F.col("root") < F.col("other")) & _may_link(percent)).select("a", "b")
+    pairs = one.join(other, (one["bucket"] == other["bucket"]) & (F.col("root") < F.col("other")) & _may_link(percent)).select("a", "b")
+    members = stored(rows.where("crowded").select("id", "root").distinct(), "members")
+    return pairs if members.isEmpty() else pairs.union(_sharing_rare_shingles(members, texts, words, percent))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -189,7 +244,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     links = stored(_verified(likely, texts, words, percent), "verified")
     roots = component_roots(links, "a", "b")
     rooted = lambda: sets.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    more = stored(_verified(_still_apart(stored(rooted(), "rooted"), percent), texts, words, percent), "verified")
+    more = stored(_verified(_still_apart(stored(rooted(), "rooted"), texts, words, percent), texts, words, percent), "verified")
     if not more.isEmpty():
         roots = component_roots(links.union(more), "a", "b")
     groups = rooted().select("set_a", "set_b", "root")

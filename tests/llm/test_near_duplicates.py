@@ -1,6 +1,7 @@
 import itertools
 import random
 
+from stayline.llm import near_duplicates
 from stayline.llm.components import component_roots
 from stayline.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 
@@ -41,6 +42,14 @@ def test_groups_equal_brute_force(spark, documents):
         assert found == expected(rows, size)
 
 
+def test_crowded_buckets_lose_no_pair(spark, documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWDED", 1)
+    rows = list(enumerate([*variants(150, 90, 16), *variants(60, 40, 9)], 10))
+    for size in (2, 5):
+        found = {r["id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicate_groups(documents(rows), words=size).collect()}
+        assert found == expected(rows, size)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(documents):
     docs = documents([(1, "a b c d e f"), (2, "A b c d e f"), (3, None), (None, "a b c d e f"), (4, ""), (5, "")], id=list("uvwxyz"))
     kept = one_of_each_group(docs)
