@@ -82,14 +82,17 @@ LICENSES = {
     "zpl-2": ("zope", "zope public license(?: version| v)?(?: 2 [01])?", "zpl 2 [01]"),
 }
 
+#: Before a license's name; what follows need not hold the word license.
+_UNDER = "(?:licensed|released|distributed|available|published|provided|redistributed) under"
+
 #: (priority, what stands before the name, after it, use the tag's identifier): most telling first.
 SETTINGS = (
     (4, "spdx license identifier ", "", True),
-    (3, "(?:licensed|released|distributed|available|published|provided|redistributed) under (?:the )?(?:terms of )?(?:the )?", "(?: licen[cs]e)?", False),
+    (3, _UNDER + " (?:the )?(?:terms of )?(?:the )?", "(?: licen[cs]e)?", False),
     (2, "(?:covered by|subject to|governed by|see) (?:the )?(?:terms of )?(?:the )?", " licen[cs]e", False),
     (1, "(?:the )?", " licen[cs]e", False),
 )
-#: Texts without any of these have no license statement.
+#: Texts without any of these, and without ``_UNDER``, have no license statement.
 GATES = ("licen", "cc by", "cc-by", "cc0")
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -149,6 +152,7 @@ def scan_licenses(docs: DataFrame, text_column: str = "text") -> DataFrame:
     for gate in GATES:
         gated = gated | F.contains(small, F.lit(gate))
     gated = gated | F.contains(F.regexp_replace(F.when(F.contains(small, F.lit("nc")) & F.contains(small, F.lit("cc")), small), _GAP, " "), F.lit("cc by nc"))
+    gated = gated | F.when(F.contains(small, F.lit("under")), small).rlike(_UNDER.replace(" ", _GAP))
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     words = F.when(F.coalesce(gated, F.lit(False)), F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(text, upper, upper.lower()), _GAP, " ")), F.lit(" ")))
     found = docs.withColumn(norm, words).withColumn(every, F.coalesce(_detections(F.col(norm), signature_rules()), F.array()))

@@ -70,6 +70,11 @@ def test_license_labels_and_suppression(documents):
     assert [x["start"] for x in found[6]["phrases"]] == [1, 4] and found[7]["n_words"] == 20009 and found[4]["n_words"] == 0
 
 
+def test_license_statements_without_the_word_license(documents):
+    rows = [(1, "Released under the GNU GPL version 3"), (2, "available\nunder the MIT"), (3, "Published under zlib."), (4, "the bridge under the MIT")]
+    assert {r["doc_id"]: [x["label"] for x in r["licenses"]] for r in scan_licenses(documents(rows)).collect()} == {1: ["gpl-3"], 2: ["mit"], 3: ["zlib"], 4: []}
+
+
 def test_languages_of_held_out_texts(documents):
     words = {"xx": "bala mora tuki nalo sera", "yy": "grok strund vlekt brom"}
     rows = [(i, " ".join(words[lang].split()[(i + k) % 4] for k in range(9)), lang) for i, lang in enumerate(["xx", "yy"] * 20)]
