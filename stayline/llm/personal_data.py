@@ -37,7 +37,9 @@ _DIGITS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five
 _DIGIT_WORD = re.compile(r"\b(?:" + "|".join(_DIGITS) + r")\b", re.IGNORECASE)
 _BESIDE_DIGIT = re.compile(r"[ -]?(?:[0-9]|\b(?:" + "|".join(_DIGITS) + r")\b)", re.IGNORECASE)
 #: Written-out signs, bracketed or between spaces; the first group is the sign's name.
-_SIGN = re.compile(r"\s*[\[({<]\s*(at|dot|@|\.)\s*[\])}>]\s*|\s(at|dot)\s|(@)", re.IGNORECASE)
+_BRACKETED = r"[\[({<]\s*(at|dot|@|\.)\s*[\])}>]"
+_SIGN = re.compile(rf"\s*{_BRACKETED}\s*|\s(at|dot)\s|(@)", re.IGNORECASE)
+_BRACKETED_SIGN = re.compile(_BRACKETED, re.IGNORECASE)
 _ADDRESS_PART = re.compile(r"[A-Za-z0-9._%+-]{1,64}")
 _ANY_DIGIT = re.compile(r"[0-9]")
 
@@ -130,7 +132,7 @@ def _disguised(text: str) -> list[tuple[str, int, int]]:
     plain = text if text.isascii() else text.translate(_LOOK_ALIKE)
     small = plain.lower()
     pieces = _digit_pieces(plain) if any(word in small for word in _DIGITS) else []
-    if "dot" in small or any(sign in small for sign in ("at]", "at)", "at}", "at>", "at ]", "at )", "[@", "(@", "[.]", "(.)")):
+    if "dot" in small or _BRACKETED_SIGN.search(plain):
         pieces += _sign_pieces(plain)
     if not pieces and plain == text:
         return []

@@ -43,6 +43,7 @@ def test_deep_pages_end():
     ("write to a.b@c-d.org.", [("email", "a.b@c-d.org", False)]),
     ("jane [at] site [dot] org", [("email", "jane [at] site [dot] org", True)]),
     ("jane at site dot org!", [("email", "jane at site dot org", True)]),
+    *[(text, [("email", text, True)]) for text in ("jane ( @ ) site.org", "jane { at } site.org", "jane{@}site.org", "jane@site [ . ] org")],
     ("meet at the site. dot", []),
     ("jane@sitе.org", [("email", "jane@sitе.org", True)]),
     ("4111 1111 1111 1111 4111", []),
