@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayline.llm.centroid_clusters import centroid_clusters
 from stayline.llm.decontaminate import contaminated_documents
 from stayline.llm.html_text import article_text
 from stayline.llm.language import identify_language, learn_languages
@@ -12,6 +15,7 @@ from stayline.llm.licenses import scan_licenses
 from stayline.llm.line_dedup import drop_repeated_lines
 from stayline.llm.mixture import fair_queue, repeating_weights
 from stayline.llm.near_duplicates import near_duplicate_groups
+from stayline.llm.packing import pack_documents
 from stayline.llm.personal_data import KINDS, find_personal_data
 from stayline.llm.quality import LEAST_QUALITY, fit_classifier, score_quality
 from stayline.llm.tables import corpus_table
@@ -90,3 +94,21 @@ def good_documents(spark: SparkSession, data_dir: str, docs: DataFrame | None =
     classifier = fit_classifier(documents.join(labels, "doc_id"), (F.col("good") == 1, F.col("toxic") == 0))
     scored = score_quality(documents if docs is None else docs, classifier)
     return scored.where(F.col(scored.columns[-1]) >= LEAST_QUALITY)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding after five rounds of k-means with 40 centroids."""
+    found = centroid_clusters(corpus_table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as token sequences, a row per piece with a checksum of its ids.
+
+    The vocabulary is ``word_bpe_49k.json`` in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
+    """
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        pieces = pack_documents(corpus_table(spark, data_dir, "documents"), file.read())
+    return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
