@@ -28,11 +28,13 @@ from tokenizers import Tokenizer
 CAPACITY = 4096
 END_OF_TEXT = 2
 #: Characters per group, about; bounds what one task holds.
-GROUP_CHARACTERS = 1 << 23
-#: Texts are split at a space after so many characters while they are encoded.
+GROUP_CHARACTERS = 1 << 22
+#: About so many characters are encoded at a time.
 PART_CHARACTERS = 1 << 20
 #: Encoded words that a task remembers.
-MOST_KNOWN = 500_000
+MOST_KNOWN = 1_000_000
+#: Stands between words that are encoded together.
+SEPARATOR = "\x01"
 
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -88,11 +90,31 @@ def packed(lengths: list[int], capacity: int) -> list[list[tuple[int, int, int]]
 _loaded: dict[int, tuple[Tokenizer, dict[str, bytes]]] = {}
 
 
+def _new_ids(model: Tokenizer, words: list[str]) -> dict[str, bytes]:
+    """Ids of each of the words.  They are encoded as one text with a separator between them, which is much faster."""
+    mark = model.encode(SEPARATOR, add_special_tokens=False).ids
+    alone = [word for word in words if SEPARATOR in word or len(mark) != 1]
+    found = {word: np.array(model.encode(word, add_special_tokens=False).ids, "<u4").tobytes() for word in alone}
+    together = [word for word in words if word not in found]
+    if together:
+        ids = np.array(model.encode_batch_fast([f" {SEPARATOR} ".join(together)], add_special_tokens=False)[0].ids, "<u4")
+        ends = 4 * np.append(np.flatnonzero(ids == mark[0]), len(ids))
+        starts, data = np.append(0, ends[:-1] + 4), ids.tobytes()
+        found.update(zip(together, [data[a:b] for a, b in zip(starts.tolist(), ends.tolist())], strict=True))
+    return found
+
+
+def _units(word: str) -> tuple[str, ...]:
+    """The word in small letters and the punctuation after it, which are encoded apart anyway; other words as they are."""
+    plain = word.rstrip(".,;:!?")
+    return (plain.lower(), word[len(plain):]) if plain.isascii() and plain.isalnum() else (word,)
+
+
 def encoder(tokenizer: str):
-    """Function from a text to its ids as little-endian 32-bit integers; ``tokenizer`` is a tokenizer's JSON.
+    """Function from texts to their ids as little-endian 32-bit integers; ``tokenizer`` is a tokenizer's JSON.
 
-    The tokenizer must treat words between spaces alone and drop the spaces,
-    so that each word is encoded once per task.
+    The tokenizer must ignore case, drop spaces, and treat words between
+    spaces, and punctuation after letters, alone; a task then encodes each word once.
     """
     key = hash(tokenizer)
     if key not in _loaded:
@@ -100,35 +122,48 @@ def encoder(tokenizer: str):
         _loaded[key] = Tokenizer.from_str(tokenizer), {}
     model, known = _loaded[key]
 
-    def encode(text: str) -> bytes:
-        parts, start = [], 0
-        while start < len(text):
-            end = text.find(" ", start + PART_CHARACTERS)
-            words = text[start:end if end > 0 else len(text)].replace("\n", " ").split(" ")
-            start = end + 1 if end > 0 else len(text)
-            new = list(set(words).difference(known))
-            if new:
-                if len(known) > MOST_KNOWN:
-                    known.clear()
-                    new = list(set(words))
-                known.update((word, np.array(found.ids, "<u4").tobytes())
-                             for word, found in zip(new, model.encode_batch_fast(new, add_special_tokens=False)))
-            parts.append(b"".join(map(known.__getitem__, words)))
-        return b"".join(parts)
+    def encode(texts: list[str]) -> list[bytes]:
+        if len(known) > MOST_KNOWN:
+            known.clear()
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        units = {word: _units(word) for words in split for word in set(words).difference(known)}
+        known.update(_new_ids(model, list({unit for parts in units.values() for unit in parts}.difference(known))))
+        known.update((word, b"".join([known[unit] for unit in parts])) for word, parts in units.items())
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
 
 
+def _parts(texts: list[str]) -> Iterator[list[tuple[int, str]]]:
+    """The texts with their positions, in lists of about ``PART_CHARACTERS``; longer texts are split at spaces."""
+    parts, size = [], 0
+    for i, text in enumerate(texts):
+        start = 0
+        while start < len(text):
+            end = text.find(" ", start + PART_CHARACTERS)
+            end = end if end > 0 else len(text)
+            parts.append((i, text[start:end]))
+            size, start = size + end - start, end + 1
+            if size >= PART_CHARACTERS:
+                yield parts
+                parts, size = [], 0
+    yield parts
+
+
 def _encoded(tokenizer: str, closing: int):
     end = np.array([closing], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                rows = batch.slice(start, 500)
-                ids = pa.array([encode(text or "") + end for text in rows.column(2).to_pylist()], pa.binary())
-                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), ids], ["id", "group", "ids"])
+            for first in range(0, batch.num_rows, 1000):
+                rows = batch.slice(first, 1000)
+                ids = [[] for _ in range(rows.num_rows)]
+                for parts in _parts([text or "" for text in rows.column(2).to_pylist()]):
+                    for (i, _), found in zip(parts, encode([text for _, text in parts])):
+                        ids[i].append(found)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0), rows.column(1), pa.array([b"".join([*x, end]) for x in ids], pa.binary())], ["id", "group", "ids"])
 
     return run
 

@@ -41,9 +41,9 @@ def test_every_token_has_one_place(lengths, capacity):
 
 
 @settings(max_examples=200, deadline=None)
-@given(text=st.text(st.one_of(st.sampled_from(" \n\t'sdABÉé́ \x1c\x85ﬁ1.<|>"), st.characters(codec="utf-8")), max_size=40))
+@given(text=st.text(st.one_of(st.sampled_from(" \n\t'sdABÉé́ \x01\x1c\x85ﬁ1.<|>"), st.characters(codec="utf-8")), max_size=40))
 def test_words_encoded_alone_give_the_ids_of_the_text(text, vocabulary, model):
-    ids = np.frombuffer(packing.encoder(vocabulary)(text), "<u4").tolist()
+    ids = np.frombuffer(packing.encoder(vocabulary)([text])[0], "<u4").tolist()
     assert ids == model.encode(text, add_special_tokens=False).ids
 
 
