@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from stayline.plans import history_jobs as H
 from stayline.plans import lifecycle_jobs as L
 from stayline.plans import model_jobs as M
 from stayline.plans import sample_jobs as S
@@ -93,4 +94,11 @@ JOBS = {
     "feature_attributions": M.feature_attributions,
     "top_reasons": M.top_reasons,
     "reason_texts": M.reason_texts,
+    "contract_history": H.contract_history,
+    "contract_feed_gaps": H.contract_feed_gaps,
+    "scoring_backtest": H.scoring_backtest,
+    "monthly_member_flow": H.monthly_member_flow,
+    "cohort_retention_curve": H.cohort_retention_curve,
+    "branch_transfer_visits": H.branch_transfer_visits,
+    "playbook_effectiveness": H.playbook_effectiveness,
 }

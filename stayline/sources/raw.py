@@ -51,6 +51,28 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("sale_id", T.LongType()),
         T.StructField("sale_date", T.TimestampNTZType()),
     ]),
+    "membership_changes": T.StructType([
+        T.StructField("change_id", T.LongType()),
+        T.StructField("operation", T.StringType()),
+        T.StructField("changed_at", T.TimestampNTZType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("member_membership_id", T.LongType()),
+        T.StructField("member_id", T.LongType()),
+        T.StructField("membership_id", T.LongType()),
+        T.StructField("membership_name", T.StringType()),
+        T.StructField("membership_status", T.StringType()),
+        T.StructField("start_date", T.DateType()),
+        T.StructField("end_date", T.DateType()),
+        T.StructField("cancel_date", T.TimestampNTZType()),
+    ]),
+    "offline_entries": T.StructType([
+        T.StructField("entry_id", T.StringType()),
+        T.StructField("member_id", T.LongType()),
+        T.StructField("branch_id", T.LongType()),
+        T.StructField("entry_date", T.TimestampNTZType()),
+        T.StructField("entry_type", T.StringType()),
+        T.StructField("synced_at", T.TimestampNTZType()),
+    ]),
     "entries": T.StructType([
         T.StructField("entry_id", T.StringType()),
         T.StructField("member_id", T.LongType()),

@@ -28,7 +28,9 @@ def _rows(df):
 def extract(spark, sf0001, tmp_path):
     """A function that makes a copy of the extracts, and one that replaces a table of it."""
     def copy(name):
-        return shutil.copytree(sf0001, tmp_path / name, copy_function=shutil.copyfile).as_posix()
+        folder = shutil.copytree(sf0001, tmp_path / name, copy_function=shutil.copyfile)
+        folder.chmod(0o755)  # the copy has the mode of the sample tables' folder, which may be read-only
+        return folder.as_posix()
 
     def put(folder, table, df):
         new = f"{folder}/{table}-{uuid.uuid4().hex}"
