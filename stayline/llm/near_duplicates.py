@@ -15,9 +15,13 @@ reaches the threshold; connected documents form a group.  The steps:
    rarest shingles.  Similar sets always do, so no such pair is lost.
 5. A pair counts after its full shingle sets have been compared.
 
-A pair at the threshold of 0.8 misses all 32 bands with a probability of
-5e-8; a compact sketch of the coordinates screens pairs out only where it is
-six standard errors below the threshold.
+Pairs are screened before their texts are read.  A parity sketch has a bit per
+group of hashes, which tells whether the set holds an odd number of them: two
+sets differ in at least as many shingles as their sketches in bits, so what
+this screens out can't be similar.  A compact sketch of the coordinates also
+serves for long texts; it screens pairs out only where it is six standard
+errors below the threshold.  A pair at the threshold of 0.8 misses all 32 bands
+with a probability of 5e-8.
 """
 
 from __future__ import annotations
@@ -42,8 +46,11 @@ CROWDED = 64
 #: Shingles are counted by the last bits of their hashes; a shared count only makes a shingle look less rare.
 COUNTERS = 1 << 18
 
-SIGNATURE = ("id long, n_shingles long, set_a long, set_b long, sketch_a long, sketch_b long, "
-             "bands array<long>")
+PARITY_BITS = 512
+PARITIES = [f"parity_{i}" for i in range(PARITY_BITS // 64)]
+SKETCHES = ["sketch_a", "sketch_b", *PARITIES]
+
+SIGNATURE = (f"id long, n_shingles long, set_a long, set_b long, {' long, '.join(SKETCHES)} long, bands array<long>")
 
 
 def _rank(x: np.ndarray) -> np.ndarray:
@@ -63,6 +70,14 @@ def minhash(hashes: np.ndarray, offsets: np.ndarray, coordinates: int) -> np.nda
     return out.T
 
 
+def parities(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Parity sketches of sets of 64-bit hashes, a row of 64-bit numbers per set."""
+    sets = len(offsets) - 1
+    place = np.repeat(np.arange(sets), np.diff(offsets)) * PARITY_BITS + (mix64(hashes) % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = (np.bincount(place, minlength=sets * PARITY_BITS) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.uint64).reshape(sets, -1)
+
+
 def _signatures(words: int):
     bits = np.uint64(1) << np.arange(64, dtype=np.uint64)
     band_seed = mix64(np.arange(1, BANDS + 1, dtype=np.uint64))
@@ -88,9 +103,9 @@ def _signatures(words: int):
                 ends = np.concatenate([[0], np.cumsum((sizes > 0) * BANDS)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, end - start), pa.array(sizes),
-                     *[pa.array(x.view(np.int64)) for x in summary],
+                     *[pa.array(x.view(np.int64)) for x in (*summary, *np.ascontiguousarray(parities(hashes, offsets).T))],
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel().view(np.int64)))],
-                    ["id", "n_shingles", "set_a", "set_b", "sketch_a", "sketch_b", "bands"])
+                    ["id", "n_shingles", "set_a", "set_b", *SKETCHES, "bands"])
 
     return run
 
@@ -156,8 +171,8 @@ def _rarest(words: int, percent: int, counts: np.ndarray):
                 first = np.flatnonzero((place <= sizes[text] - (percent * sizes[text] + 99) // 100) & (often[order] > 1))
                 rows = batch.slice(start, end - start).take(pa.array(text[first]))
                 yield pa.RecordBatch.from_arrays(
-                    [*rows.columns[:-1], pa.array(sizes[text[first]]), pa.array(place[first]), pa.array(hashes[order[first]].view(np.int64))],
-                    [*rows.schema.names[:-1], "n", "place", "shingle"])
+                    [*rows.columns[:-1], pa.array(place[first]), pa.array(hashes[order[first]].view(np.int64))],
+                    [*rows.schema.names[:-1], "place", "shingle"])
 
     return run
 
@@ -165,16 +180,16 @@ def _rarest(words: int, percent: int, counts: np.ndarray):
 def _may_link(percent: int) -> Column:
     """Whether sizes and sketches of a pair's sides leave room for the similarity."""
     small, large = F.least("n_shingles_a", "n_shingles_b"), F.greatest("n_shingles_a", "n_shingles_b")
-    apart = (F.bit_count(F.col("sketch_a_a").bitwiseXOR(F.col("sketch_a_b")))
-             + F.bit_count(F.col("sketch_b_a").bitwiseXOR(F.col("sketch_b_b"))))
+    bits = lambda columns: sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in columns)
     share = (1 - percent / 100) / 2
     most = math.ceil(128 * share + 6 * math.sqrt(128 * share * (1 - share)))
-    return (100 * small >= percent * large) & (apart <= most)
+    return ((100 * small >= percent * large) & (bits(["sketch_a", "sketch_b"]) <= most)
+            & ((100 + percent) * bits(PARITIES) <= (100 - percent) * (small + large)))
 
 
 def _side(sets: DataFrame, side: str) -> DataFrame:
     """What a pair's screening needs of one side."""
-    return sets.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("n_shingles", "sketch_a", "sketch_b")])
+    return sets.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ["n_shingles", *SKETCHES]])
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -195,19 +210,19 @@ def _crowding(rows: DataFrame) -> DataFrame:
                                > 2 * CROWDED * F.col("members")).alias("crowded")))
 
 
-def _sharing_rare_shingles(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _sharing_rare_shingles(members: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs (a, b) of all ``members`` (``id``, ``root``) of different groups whose shingle sets may be similar."""
     full = stored(members.join(texts, "id").select("id", "root", "text"), "crowded")
-    rare = stored(full.mapInArrow(_rarest(words, percent, _shingle_counts(full, words)),
-                                  "id long, root long, n long, place long, shingle long"), "rarest")
-    a, b = (rare.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "root", "n", "place")]) for side in "ab")
+    rare = stored(full.mapInArrow(_rarest(words, percent, _shingle_counts(full, words)), "id long, root long, place long, shingle long"), "rarest")
+    side = lambda name: rare.select("shingle", F.col("id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("root", "place")]).join(_side(sets, name), name)
+    a, b = side("a"), side("b")
     # b is the smaller set.  What stands before the first common shingle is in one set only, and leaves too little in common if it is much.
-    needed = percent * (F.col("n_a") + F.col("n_b"))
-    left = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    b = b.where((100 + percent) * (F.col("n_b") - F.col("place_b")) >= 2 * percent * F.col("n_b"))
-    ordered = (F.col("n_a") > F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("id_a") < F.col("id_b")))
-    return (a.join(b, (a["shingle"] == b["shingle"]) & ordered & (F.col("root_a") != F.col("root_b")) & ((100 + percent) * left >= needed))
-            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+    n_a, n_b = F.col("n_shingles_a"), F.col("n_shingles_b")
+    left = F.least(n_a - F.col("place_a"), n_b - F.col("place_b"))
+    b = b.where((100 + percent) * (n_b - F.col("place_b")) >= 2 * percent * n_b)
+    ordered = (n_a > n_b) | ((n_a == n_b) & (F.col("a") < F.col("b")))
+    return (a.join(b, (a["shingle"] == b["shingle"]) & ordered & (F.col("root_a") != F.col("root_b"))
+                   & ((100 + percent) * left >= percent * (n_a + n_b)) & _may_link(percent)).select("a", "b"))
 
 
 def _still_apart(sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -219,7 +234,7 @@ def _still_apart(sets: DataFrame, texts: DataFrame, words: int, percent: int) ->
     other = together.select("bucket", F.col("id").alias("b"), F.col("root").alias("other")).join(_side(sets, "b"), "b")
     pairs = one.join(other, (one["bucket"] == other["bucket"]) & (F.col("root") < F.col("other")) & _may_link(percent)).select("a", "b")
     members = stored(rows.where("crowded").select("id", "root").distinct(), "members")
-    return pairs if members.isEmpty() else pairs.union(_sharing_rare_shingles(members, texts, words, percent))
+    return pairs if members.isEmpty() else pairs.union(_sharing_rare_shingles(members, sets, texts, words, percent))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -234,7 +249,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = stored(texts.mapInArrow(_signatures(words), SIGNATURE), "signatures")
-    carried = ["n_shingles", "sketch_a", "sketch_b", "bands"]
+    carried = ["n_shingles", *SKETCHES, "bands"]
     sets = stored(signed.where("n_shingles > 0 and id is not null").groupBy("set_a", "set_b")
                   .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in carried]), "sets")
     buckets = sets.select("id", F.explode("bands").alias("bucket"))

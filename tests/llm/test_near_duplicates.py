@@ -1,6 +1,8 @@
 import itertools
 import random
 
+import numpy as np
+
 from stayline.llm import near_duplicates
 from stayline.llm.components import component_roots
 from stayline.llm.near_duplicates import near_duplicate_groups, one_of_each_group
@@ -50,6 +52,31 @@ def test_crowded_buckets_lose_no_pair(spark, documents, monkeypatch):
         assert found == expected(rows, size)
 
 
+def test_compared_pairs_grow_with_a_group_not_its_square(documents, monkeypatch):
+    compared, verified = [], near_duplicates._verified
+
+    def counting(pairs, *rest):
+        compared[-1] += pairs.distinct().count()
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(f"x{rng.randrange(10**6)}" if rng.random() < 0.1 else w for w in base) for _ in range(800)]
+    for size in (200, 400, 800):
+        compared.append(0)
+        near_duplicate_groups(documents(list(enumerate(texts[:size]))), words=2)
+    assert compared[2] <= 8 * max(compared[0], 200) and compared[2] < 10 * 800
+
+
+def test_parity_sketches_never_differ_in_more_bits_than_sets():
+    rng = np.random.default_rng(1)
+    sets = [np.unique(rng.integers(0, 3000, n).astype(np.uint64)) for n in (1, 5, 400, 410, 2000)]
+    sketches = near_duplicates.parities(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    for (x, a), (y, b) in itertools.combinations(zip(sets, sketches), 2):
+        assert sum(int(v).bit_count() for v in a ^ b) <= len(np.setxor1d(x, y))
+
+
 def test_one_row_of_each_group_stays_with_its_columns(documents):
     docs = documents([(1, "a b c d e f"), (2, "A b c d e f"), (3, None), (None, "a b c d e f"), (4, ""), (5, "")], id=list("uvwxyz"))
     kept = one_of_each_group(docs)
