@@ -1,8 +1,10 @@
 """Repeated lines across a corpus, found through deletion neighbourhoods.
 
-Lines are sequences of words.  Equal lines, and lines of ten or more words
-that differ by one inserted, deleted or replaced word, are repeats; the
-earliest document keeps the line.
+Lines are sequences of words, or of characters in scripts that put no spaces
+between words.  A line repeats one of an earlier document if both are equal, or
+if one inserted, deleted or replaced word turns one into the other and the
+longer has ten or more.  Within a document only equal lines are repeats: the
+steps of a list, which often differ in a number, all stay.
 
 Every variant of a line with one word left out becomes a hashed key.  Two
 lines within one edit have a key in common: a line without its extra word
@@ -24,10 +26,17 @@ from stayline.llm.tables import free_name, sized, stored
 LEAST_WORDS = 5
 #: From this length on, a line may differ by one word.
 EDIT_WORDS = 10
+#: Thai, Lao, Myanmar, Khmer, kana and Chinese characters.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF]"
+#: From this number of characters on, a line in such a script is long enough to count.
+LEAST_CHARACTERS = 10
 
 
 def _words(line: Column) -> Column:
-    return F.split(F.trim(line), " ")
+    trimmed = F.trim(line)
+    words = F.split(trimmed, " ")
+    unspaced = (F.size(words) < LEAST_WORDS) & (F.length(trimmed) >= LEAST_CHARACTERS) & trimmed.rlike(UNSPACED)
+    return F.when(unspaced, F.split(trimmed, "")).otherwise(words)
 
 
 def _key(line: Column) -> Column:
@@ -49,17 +58,17 @@ def _halves(words: Column) -> Column:
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """Every line whole (``gap`` -1) and without each of its words: ``key``, ``first``, ``gap``, ``variant``.
+    """Every line whole (``gap`` -1), and long ones without each of their words: ``key``, ``first``, ``gap``, ``variant``.
 
     A variant's hash combines one hash per word and place.  Words after the
     gap move up by one place, so all variants follow from two running sums.
     """
     before = Window.partitionBy("key").orderBy("gap").rowsBetween(Window.unboundedPreceding, -1)
     through = Window.partitionBy("key").orderBy("gap").rowsBetween(Window.unboundedPreceding, 0)
-    placed = (lines.select("key", "first", F.posexplode("words").alias("gap", "word"))
+    placed = (lines.select("key", "first", (F.size("words") >= EDIT_WORDS).alias("long"), F.posexplode("words").alias("gap", "word"))
               .withColumn("here", F.xxhash64("word", "gap")).withColumn("moved", F.xxhash64("word", F.col("gap") - 1)))
     whole = Window.partitionBy("key")
-    left_out = placed.select(
+    left_out = placed.where("long").select(
         "key", "first", "gap", F.coalesce(F.bit_xor("here").over(before), F.lit(0))
         .bitwiseXOR(F.bit_xor("moved").over(whole)).bitwiseXOR(F.bit_xor("moved").over(through)).alias("variant"))
     full = placed.groupBy("key", "first").agg(F.bit_xor("here").alias("variant"))
@@ -67,16 +76,13 @@ def _variants(lines: DataFrame) -> DataFrame:
 
 
 def _earlier(variants: DataFrame) -> DataFrame:
-    """``key`` of lines with a line within one edit in an earlier document, and that line's ``first`` and gaps.
-
-    Ties within a document go to the smaller key.
-    """
+    """``key`` of lines with a line within one edit in an earlier document, and that line's key and gaps."""
     who = F.struct("first", "key", "gap")
     same = variants.groupBy("variant", "gap").agg(F.min(who).alias("same"))
     every = variants.groupBy("variant").agg(F.min(who).alias("any"), F.min(F.when(F.col("gap") < 0, who)).alias("whole"))
     best = F.when(F.col("gap") < 0, F.col("any")).otherwise(F.least("same", "whole"))
     return (variants.join(same, ["variant", "gap"]).join(every, "variant").withColumn("best", best)
-            .where(F.struct("best.first", "best.key") < F.struct("first", "key"))
+            .where(F.col("best.first") < F.col("first"))
             .groupBy("key").agg(F.min(F.struct(F.col("best.key").alias("other"), F.col("gap"), F.col("best.gap").alias("other_gap"))).alias("near"))
             .select("key", "near.*"))
 
@@ -104,10 +110,8 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
                         .select("key", "first", _words(F.col("line")).alias("words")), "candidates")
     near = _earlier(stored(_variants(candidates), "variants"))
     other = candidates.select(F.col("key").alias("other"), F.col("words").alias("other_words"))
-    longest = F.greatest(F.size("words"), F.size("other_words"))
     edited = (near.join(candidates, "key").join(other, "other")
-              .where((_without(F.col("words"), F.col("gap")) == _without(F.col("other_words"), F.col("other_gap")))
-                     & (longest >= EDIT_WORDS))
+              .where(_without(F.col("words"), F.col("gap")) == _without(F.col("other_words"), F.col("other_gap")))
               .select(F.col("key").alias("edited")))
     return (lines.join(firsts.select("key", "first"), "key").join(edited, F.col("key") == F.col("edited"), "left")
             .where((F.col("id") > F.col("first")) | F.col("edited").isNotNull())
@@ -118,7 +122,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     """``docs`` with repeated lines taken out of the text, and ``lines_dropped`` per document.
 
     Within a document, too, only the first of several equal lines stays.
-    Lines of fewer than five words always stay.  Null texts stay null; a
+    Lines of fewer than five words always stay, unless they have ten or more
+    characters of a script without spaces.  Null texts stay null; a
     document of repeats only ends up with an empty text.  ``lines_dropped``
     gets an underscore if ``docs`` has such a column.
     """
