@@ -31,8 +31,8 @@ END_OF_TEXT = 2
 GROUP_CHARACTERS = 1 << 22
 #: About so many characters are encoded at a time.
 PART_CHARACTERS = 1 << 20
-#: Encoded words that a task remembers.
-MOST_KNOWN = 1_000_000
+#: Words that a task remembers as they stand in the texts; of words in small letters it remembers twice as many.
+MOST_KNOWN = 600_000
 #: Stands between words that are encoded together.
 SEPARATOR = "\x01"
 
@@ -87,7 +87,7 @@ def packed(lengths: list[int], capacity: int) -> list[list[tuple[int, int, int]]
     return whole
 
 
-_loaded: dict[int, tuple[Tokenizer, dict[str, bytes]]] = {}
+_loaded: dict[int, tuple[Tokenizer, dict[str, bytes], dict[str, bytes]]] = {}
 
 
 def _new_ids(model: Tokenizer, words: list[str]) -> dict[str, bytes]:
@@ -119,16 +119,17 @@ def encoder(tokenizer: str):
     key = hash(tokenizer)
     if key not in _loaded:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _loaded[key] = Tokenizer.from_str(tokenizer), {}
-    model, known = _loaded[key]
+        _loaded[key] = Tokenizer.from_str(tokenizer), {}, {}
+    model, known, known_units = _loaded[key]
 
     def encode(texts: list[str]) -> list[bytes]:
-        if len(known) > MOST_KNOWN:
-            known.clear()
+        for table, most in ((known, MOST_KNOWN), (known_units, 2 * MOST_KNOWN)):
+            if len(table) > most:
+                table.clear()
         split = [text.replace("\n", " ").split(" ") for text in texts]
         units = {word: _units(word) for words in split for word in set(words).difference(known)}
-        known.update(_new_ids(model, list({unit for parts in units.values() for unit in parts}.difference(known))))
-        known.update((word, b"".join([known[unit] for unit in parts])) for word, parts in units.items())
+        known_units.update(_new_ids(model, list({unit for parts in units.values() for unit in parts}.difference(known_units))))
+        known.update((word, b"".join([known_units[unit] for unit in parts])) for word, parts in units.items())
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
