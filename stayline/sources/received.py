@@ -30,8 +30,8 @@ class ReceivedRows:
         self.root = root.rstrip("/")
 
     def add(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch (again, if it is replayed)."""
-        (rows.withColumn("member_bucket", member_bucket(F.col("member_id")))
+        """Store the rows of one batch (again, if it is replayed), numbered in order of arrival."""
+        (rows.withColumn("arrival", F.monotonically_increasing_id()).withColumn("member_bucket", member_bucket(F.col("member_id")))
          .hint("rebalance", F.col("member_bucket"))
          .write.mode("overwrite").partitionBy("member_bucket")
          .parquet(f"{self.root}/{name}/batch={batch_id}"))
@@ -55,12 +55,13 @@ class MemberSources:
         spark, path = self.received.spark, f"{self.received.root}/{name}"
         if not path_exists(spark, path):
             return spark.createDataFrame([], SCHEMAS[name])
-        schema = T.StructType([*SCHEMAS[name], T.StructField("batch", T.LongType()),
+        schema = T.StructType([*SCHEMAS[name], T.StructField("arrival", T.LongType()), T.StructField("batch", T.LongType()),
                                T.StructField("member_bucket", T.IntegerType())])
         rows = spark.read.schema(schema).parquet(path) \
             .where(F.col("member_bucket").isin(self.buckets)) \
             .join(self.touched, "member_id", "left_semi")
         if name in REPLACED_BY:
-            latest = F.max("batch").over(Window.partitionBy("member_id", REPLACED_BY[name]))
-            rows = rows.withColumn("_latest", latest).where(F.col("batch") == F.col("_latest"))
+            place = F.struct("batch", "arrival")
+            latest = F.max(place).over(Window.partitionBy("member_id", REPLACED_BY[name]))
+            rows = rows.withColumn("_latest", latest).where(place == F.col("_latest"))
         return rows.select(*SCHEMAS[name].names)
