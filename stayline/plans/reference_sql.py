@@ -4,7 +4,8 @@ Each ``sql/<job>.sql`` file is written for DuckDB over views named after the
 raw tables.  A first line ``-- with: a, b`` names shared CTE files to put in
 front; a body starting with a comma continues that CTE list.  ``lifecycle`` in
 that line stands for tables that the caller provides: ``scoped`` members,
-``contracts``, ``spells`` and ``outcomes``.
+``contracts``, ``spells``, ``outcomes``, ``visits``, ``recent_visits`` and
+``kpis``.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import os
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
-SHARED = {"kpi_base", "sample_base", "feature_base", "score_base",
+SHARED = {"sample_base", "feature_base", "score_base",
           "scoring_spine_base", "drift_base"}
 
 

@@ -1,4 +1,4 @@
--- with: lifecycle, kpi_base
+-- with: lifecycle
 , pop AS (SELECT * FROM kpis WHERE is_active AND segmento_atual = 'REGULAR'),
 b AS (
     SELECT CASE WHEN dias_sem_checkin IS NULL THEN 1 WHEN dias_sem_checkin <= 3 THEN 2

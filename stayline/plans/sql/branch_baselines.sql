@@ -1,4 +1,4 @@
--- with: lifecycle, kpi_base, sample_base, feature_base
+-- with: lifecycle, sample_base, feature_base
 SELECT branch_id, count(*) AS n_samples,
        coalesce(avg(days_since_last_checkin), 0) AS avg_days_since_last_checkin,
        coalesce(avg(checkins_last_30d), 0) AS avg_checkins_last_30d,

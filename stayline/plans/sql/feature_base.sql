@@ -1,4 +1,4 @@
--- Shared CTEs: the five feature groups of a spine named spine (needs lifecycle, kpi_base).
+-- Shared CTEs: the five feature groups of a spine named spine (needs lifecycle).
 spine_visits AS (
     SELECT sp.member_id, sp.reference_date, sp.branch_id AS home, v.branch_id AS vb,
            v.entry_date, CAST(v.entry_date AS DATE) AS day

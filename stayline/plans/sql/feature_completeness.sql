@@ -1,4 +1,4 @@
--- with: lifecycle, kpi_base, sample_base, feature_base
+-- with: lifecycle, sample_base, feature_base
 , t AS (SELECT count(*) AS n,
            count(*) FILTER (WHERE days_since_last_checkin IS NULL) AS a,
            count(*) FILTER (WHERE checkin_trend IS NULL) AS b,

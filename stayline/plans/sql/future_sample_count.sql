@@ -1,2 +1,2 @@
--- with: lifecycle, kpi_base, sample_base, feature_base
+-- with: lifecycle, sample_base, feature_base
 SELECT count(*) FILTER (WHERE reference_date > DATE '2026-02-10') AS future_samples FROM spine

@@ -1,3 +1,3 @@
--- with: lifecycle, kpi_base
+-- with: lifecycle
 SELECT branch_id, CAST(hour(entry_date) AS INTEGER) AS hour, count(*) AS visits
 FROM recent_visits GROUP BY ALL

@@ -1,4 +1,4 @@
--- with: lifecycle, kpi_base
+-- with: lifecycle
 , t AS (SELECT count(*) AS n,
                count(*) FILTER (WHERE dias_sem_checkin IS NULL) AS a, count(*) FILTER (WHERE birth_date IS NULL) AS b,
                count(*) FILTER (WHERE gender IS NULL) AS c,

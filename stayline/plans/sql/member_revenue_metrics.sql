@@ -1,11 +1,6 @@
--- with: lifecycle, kpi_base
+-- with: lifecycle
 , base AS (
-    SELECT s.member_id, CAST(coalesce(rm.paid, 0) AS DECIMAL(18, 2)) AS paid,
-           coalesce(rm.parcelas_pagas, 0) AS parcelas_pagas,
-           CAST(coalesce(rm.open_amount, 0) AS DECIMAL(18, 2)) AS open_amount,
-           rm.last_payment_date, coalesce(sm.total_days_active, 0) AS days
-    FROM scoped s LEFT JOIN revenue_metrics rm USING (member_id)
-    LEFT JOIN spell_metrics sm USING (member_id)
+    SELECT member_id, receita_total_paga AS paid, parcelas_pagas, open_amount, last_payment_date, total_days_active AS days FROM kpis
 )
 SELECT member_id, paid AS receita_total_paga, parcelas_pagas, open_amount AS receita_em_aberto,
        last_payment_date,

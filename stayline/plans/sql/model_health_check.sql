@@ -1,4 +1,4 @@
--- with: lifecycle, kpi_base, sample_base, feature_base, drift_base, score_base
+-- with: lifecycle, sample_base, feature_base, drift_base, score_base
 , d AS (SELECT count(*) FILTER (WHERE psi > 0.20) AS drift_alerts FROM out),
 recent AS (SELECT v.*, CASE WHEN churn_probability >= 0.70 THEN 'HIGH' WHEN churn_probability >= 0.40 THEN 'MEDIUM' ELSE 'LOW' END AS risk_tier,
                   EXISTS (SELECT 1 FROM contacts c WHERE c.member_id = v.member_id AND c.score_date = v.score_date) AS contacted

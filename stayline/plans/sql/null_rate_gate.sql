@@ -1,4 +1,4 @@
--- with: lifecycle, kpi_base, scoring_spine_base, feature_base
+-- with: lifecycle, scoring_spine_base, feature_base
 , t AS (SELECT count(*) AS n,
            count(*) FILTER (WHERE checkins_last_7d IS NULL) AS c1, count(*) FILTER (WHERE checkins_last_14d IS NULL) AS c2,
            count(*) FILTER (WHERE checkins_last_30d IS NULL) AS c3, count(*) FILTER (WHERE checkins_last_90d IS NULL) AS c4,

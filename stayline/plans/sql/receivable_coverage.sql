@@ -1,4 +1,4 @@
--- with: lifecycle, kpi_base
+-- with: lifecycle
 , pop AS (SELECT member_id, branch_id FROM kpis WHERE is_active AND segmento_atual = 'REGULAR'),
 r AS (SELECT * FROM receivables WHERE reference_date >= DATE '2025-01-01')
 SELECT p.branch_id, count(DISTINCT p.member_id) AS members,

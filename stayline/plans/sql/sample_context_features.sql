@@ -1,2 +1,2 @@
--- with: lifecycle, kpi_base, sample_base, feature_base
+-- with: lifecycle, sample_base, feature_base
 SELECT * FROM f_context

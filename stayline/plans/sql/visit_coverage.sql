@@ -1,4 +1,4 @@
--- with: lifecycle, kpi_base
+-- with: lifecycle
 , per_branch AS (
     SELECT branch_id, count(*) AS visits, count(DISTINCT member_id) AS members,
            min(CAST(entry_date AS DATE)) AS first_day, max(CAST(entry_date AS DATE)) AS last_day,

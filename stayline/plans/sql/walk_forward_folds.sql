@@ -1,4 +1,4 @@
--- with: lifecycle, kpi_base, sample_base, feature_base
+-- with: lifecycle, sample_base, feature_base
 , v AS (SELECT CAST(m AS DATE) AS val_start, CAST(m + INTERVAL 1 MONTH AS DATE) AS val_end
         FROM range(DATE '2024-09-01', DATE '2025-06-02', INTERVAL 1 MONTH) t(m)),
 f AS (

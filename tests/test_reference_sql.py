@@ -6,11 +6,11 @@ import os
 import pytest
 
 from compare import assert_same
-from lifecycle_scan import lifecycle_tables
+from member_scan import member_tables
 from stayline.plans.reference_sql import available_jobs, reads_lifecycle, reference_sql
 from stayline.plans.registry import JOBS
 
-lifecycle = functools.lru_cache(lifecycle_tables)
+lifecycle = functools.lru_cache(member_tables)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
