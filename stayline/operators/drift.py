@@ -96,7 +96,8 @@ def psi_table(baseline: DataFrame, current: DataFrame, features: list[str],
 
 def psi_of_sides(sided: DataFrame, features: list[str], min_rows: int = 10, alert: float = 0.20,
                  warning: float = 0.10, open_ended: bool = False) -> DataFrame:
-    """Per feature: PSI to 4 places, both means and ALERT / WARNING / OK.
+    """Per feature: PSI to 4 places, both means, ALERT / WARNING / OK, and how many
+    values each side has (missing ones don't count).
 
     ``side`` is ``b`` on the rows of the baseline and ``c`` on the current ones.
     """
@@ -134,4 +135,6 @@ def psi_of_sides(sided: DataFrame, features: list[str], min_rows: int = 10, aler
         "feature", "psi", F.col("b_mean").alias("baseline_mean"),
         F.col("c_mean").alias("current_mean"),
         F.when(F.col("psi") > alert, "ALERT").when(F.col("psi") > warning, "WARNING")
-        .otherwise("OK").alias("status"))
+        .otherwise("OK").alias("status"),
+        F.coalesce("b_n", F.lit(0)).cast("long").alias("baseline_values"),
+        F.coalesce("c_n", F.lit(0)).cast("long").alias("current_values"))

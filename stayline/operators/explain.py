@@ -1,19 +1,30 @@
-"""Per-feature attributions of the specialists' scores, and the top reasons.
+"""Per-feature contributions to the issued churn score, and the top reasons.
 
-Attributions are exact path-dependent Tree SHAP values (Lundberg, Erion and
-Lee, 2018) in log-odds, summed over each specialist's trees.  For a leaf with
-value v whose path tests the features U (m = |U|), with o_j(x) = 1 when x
-satisfies every test on feature j along the path and z_j the product of the
-cover fractions of those tests, feature i in U receives
+Two steps lead from the features to the score's log-odds.
+
+The specialists' log-odds are split by exact path-dependent Tree SHAP values
+(Lundberg, Erion and Lee, 2018), summed over each specialist's trees.  For a
+leaf with value v whose path tests the features U (m = |U|), with o_j(x) = 1
+when x satisfies every test on feature j along the path and z_j the product of
+the cover fractions of those tests, feature i in U receives
 
     v * (o_i - z_i) * sum_k W(k, m) * [t^k] prod_{j in U, j != i} (z_j + o_j t),
     W(k, m) = k! (m - k - 1)! / m!
 
 The polynomial product is expanded with a short recurrence over whole arrays
 of rows, so a batch of members is explained with numpy operations per leaf,
-never per row.  The trees (a model-sized table, bounded by tree count and
-depth) are read from the saved bundle and broadcast; members are explained
-where they live with ``mapInPandas``, over Arrow batches.
+never per row.
+
+The meta-learner and the calibrator are linear in the specialists'
+probabilities and in the features passed straight to the meta-learner.  Each
+specialist's share of the score is handed down to its features in proportion to
+their Tree SHAP values (Chen, Lundberg and Lee, 2022); a specialist with a
+negative weight therefore turns its features' signs.  Contributions and base
+add up to the log-odds of the probability before rounding.
+
+The trees (a model-sized table, bounded by tree count and depth) are read from
+the saved bundle and broadcast.  Members are explained where they live, and
+only the model features pass through Python.
 """
 
 from __future__ import annotations
@@ -22,12 +33,16 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from stayline.config import MODEL_FEATURES, SPECIALISTS
-from stayline.operators.model import SENTINEL
+from stayline.config import MODEL_FEATURES, PASSTHROUGH_FEATURES, SPECIALISTS
+from stayline.operators.model import SENTINEL, StackedModel
+
+# Below this distance from the expected log-odds, the sigmoid's slope stands in
+# for its difference quotient.
+_FLAT = 1e-6
 
 
 @dataclass
@@ -136,37 +151,80 @@ def model_trees(spark: SparkSession, bundle_path: str) -> dict:
             for name in SPECIALISTS}
 
 
-def attributions(df: DataFrame, bundle_path: str, keep: list[str]) -> DataFrame:
-    """``keep`` columns plus one ``shap_<feature>`` column per model feature (log-odds)
-    and each specialist's expected value ``base_<specialist>``.
+@dataclass(frozen=True)
+class ScoreLayers:
+    """The layers above the specialists as one linear function of the score's log-odds."""
+    specialists: dict[str, float]               # weight of each specialist's probability
+    features: dict[str, tuple[float, float]]    # weight and median of each feature passed on
+    constant: float
+
+
+def score_layers(model: StackedModel) -> ScoreLayers:
+    """Meta-learner and calibrator multiplied out."""
+    scale = float(model.calibrator.coefficients[0])
+    weights = [scale * float(w) for w in model.meta.coefficients.toArray()]
+    return ScoreLayers(
+        dict(zip(SPECIALISTS, weights)),
+        {f: (w, float(model.medians[f]))
+         for f, w in zip(PASSTHROUGH_FEATURES, weights[len(SPECIALISTS):])},
+        scale * model.meta.intercept + model.calibrator.intercept)
+
+
+def _sigmoid(x):
+    return 1.0 / (1.0 + np.exp(-x))
+
+
+def score_shap(x: np.ndarray, trees: dict, layers: ScoreLayers) -> tuple[np.ndarray, float]:
+    """Contributions to the score's log-odds (n x features), and their common base.
 
-    Features missing for a member are explained at the trees' sentinel value,
-    exactly as the trees saw them.  Rows stay in their partitions.
+    ``x`` holds the model features in their registered order, NaN where missing.
+    """
+    seen = np.where(np.isnan(x), SENTINEL, x)
+    total = np.zeros(x.shape)
+    base = layers.constant
+    for name, feats in SPECIALISTS.items():
+        at = [MODEL_FEATURES.index(f) for f in feats]
+        phi, expected = ensemble_shap(seen[:, at], *trees[name])
+        shift = phi.sum(axis=1)
+        usual = _sigmoid(expected)
+        flat = np.abs(shift) < _FLAT
+        slope = np.where(flat, usual * (1 - usual),
+                         (_sigmoid(expected + shift) - usual) / np.where(flat, 1.0, shift))
+        total[:, at] += layers.specialists[name] * slope[:, None] * phi
+        base += layers.specialists[name] * usual
+    for f, (weight, median) in layers.features.items():
+        i = MODEL_FEATURES.index(f)
+        total[:, i] += weight * (np.where(np.isnan(x[:, i]), median, x[:, i]) - median)
+        base += weight * median
+    return total, float(base)
+
+
+def attributions(df: DataFrame, model: StackedModel, bundle_path: str) -> DataFrame:
+    """``df`` plus ``shap_<feature>`` per model feature and ``score_base``, in log-odds.
+
+    They add up to the log-odds of ``model``'s probability for the row.  A
+    missing feature counts as the model sees it: as the sentinel in the trees,
+    as the training median in the meta-learner.
     """
     spark = df.sparkSession
-    trees = spark.sparkContext.broadcast(model_trees(spark, bundle_path))
+    layers, trees = score_layers(model), model_trees(spark, bundle_path)
+    _, base = score_shap(np.full((1, len(MODEL_FEATURES)), np.nan), trees, layers)
+    shared = spark.sparkContext.broadcast(trees)
+
+    @F.arrow_udf("array<double>")
+    def contributions(rows: pa.Array) -> pa.Array:
+        x = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), len(MODEL_FEATURES))
+        phi, _ = score_shap(x, shared.value, layers)
+        ends = np.arange(len(rows) + 1, dtype=np.int32) * len(MODEL_FEATURES)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(phi.ravel()))
+
     types = dict(df.dtypes)
-    inputs = df.select(*keep, *[
-        F.coalesce((F.col(f).cast("int") if types[f] == "boolean" else F.col(f)).cast("double"),
-                   F.lit(SENTINEL)).alias(f"_x_{f}") for f in MODEL_FEATURES])
-    out_schema = T.StructType([inputs.schema[k] for k in keep]
-                              + [T.StructField(f"shap_{f}", T.DoubleType()) for f in MODEL_FEATURES]
-                              + [T.StructField(f"base_{s}", T.DoubleType()) for s in SPECIALISTS])
-    names = [fld.name for fld in out_schema.fields]
-
-    def explain(batches):
-        tr = trees.value
-        for pdf in batches:
-            out = pdf[keep].copy()
-            for name, feats in SPECIALISTS.items():
-                x = pdf[[f"_x_{f}" for f in feats]].to_numpy(dtype=float)
-                phi, base = ensemble_shap(x, *tr[name])
-                for i, f in enumerate(feats):
-                    out[f"shap_{f}"] = phi[:, i]
-                out[f"base_{name}"] = base
-            yield out[names]
-
-    return inputs.mapInPandas(explain, out_schema)
+    inputs = F.array(*[(F.col(f).cast("int") if types[f] == "boolean" else F.col(f)).cast("double")
+                       for f in MODEL_FEATURES])
+    return df.withColumn("_contributions", contributions(inputs)).select(
+        *df.columns, *[F.col("_contributions")[i].alias(f"shap_{f}")
+                       for i, f in enumerate(MODEL_FEATURES)],
+        F.lit(base).alias("score_base"))
 
 
 def reasons_array(df: DataFrame) -> Column:
@@ -187,9 +245,3 @@ def top_k(reasons: Column, k: int = 3) -> Column:
     return F.transform(F.slice(ranked, 1, k), lambda r: F.struct(
         r["feature"].alias("feature"), r["value"].alias("value"),
         F.round(r["impact"], 4).alias("impact")))
-
-
-def long_attributions(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per (keys, feature) with the feature's value and attribution."""
-    return df.select(*keys, F.inline(reasons_array(df)))
-

@@ -88,6 +88,7 @@ JOBS = {
     "scoring_population": R.scoring_population,
     "churn_type_assignment": R.churn_type_assignment,
     "null_rate_gate": R.null_rate_gate,
+    "scoring_day_drift": R.scoring_day_drift,
     "model_training": M.model_training,
     "cross_validation": M.cross_validation,
     "daily_scoring": M.daily_scoring,

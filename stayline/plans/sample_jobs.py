@@ -175,4 +175,5 @@ def feature_drift(spark, data_dir, settings: Settings = DEFAULT,
     s = lay.with_features(lay.spine.where(in_base | in_cur))
     sides = F.array_compact(F.array(F.when(in_base, "b"), F.when(in_cur, "c")))
     return drift.psi_of_sides(s.withColumn("side", F.explode(sides)), FT.ALL_FEATURE_COLUMNS,
-                              alert=settings.psi_alert, warning=settings.psi_warning)
+                              alert=settings.psi_alert, warning=settings.psi_warning) \
+        .drop("baseline_values", "current_values")

@@ -19,11 +19,11 @@ from stayline.functions.exprs import lit_date
 from stayline.operators import executions as EX
 from stayline.operators import features as FT
 from stayline.operators import outcomes as OC
-from stayline.operators import raw_checks, rules, scores, scoring
+from stayline.operators import drift, raw_checks, rules, scores, scoring
 from stayline.operators.kpis import latest_segment_key
 from stayline.operators.samples import scoring_spine
 from stayline.plans.layers import Layers
-from stayline.session import path_exists, state_root
+from stayline.session import checkpointed, path_exists, state_root
 from stayline.sources.layer_store import LayerStore
 from stayline.sources.partitioned_table import PartitionedTable
 
@@ -330,3 +330,30 @@ def null_rate_gate(spark, data_dir, settings: Settings = DEFAULT,
     as_of = as_of or settings.cutoff
     lay = Layers(spark, data_dir, settings.with_(cutoff=as_of))
     return scoring.null_rate_report(scoring_features(lay, as_of), settings)
+
+
+def scoring_day_drift(spark, data_dir, settings: Settings = DEFAULT,
+                      as_of: dt.date | None = None) -> DataFrame:
+    """PSI of every feature between the baseline period's samples and the members
+    scored on ``as_of``, so that drift shows on the day its scores are issued.
+
+    The members are added to the baseline samples before features are built, so
+    visits and payments are read once for both.  The day must follow the
+    baseline period.
+    """
+    as_of = as_of or settings.cutoff
+    first, end = settings.drift_baseline
+    if as_of < end:
+        raise ValueError(f"scoring day {as_of} lies before the end of the baseline period, {end}")
+    lay = Layers(spark, data_dir, settings.with_(cutoff=as_of))
+    r = F.col("reference_date")
+    columns = [*FT.KEY, "branch_id", "spell_start"]
+    today = scoring_spine(scoring.scoring_population(lay.stable_contracts, lay.stable_events,
+                                                     as_of), as_of)
+    both = (lay.spine.where((r >= lit_date(first)) & (r < lit_date(end)))
+            .select(*columns, F.lit("b").alias("side"))
+            .unionByName(today.select(*columns, F.lit("c").alias("side"))))
+    report = drift.psi_of_sides(lay.with_features(checkpointed(both)), FT.ALL_FEATURE_COLUMNS,
+                                alert=settings.psi_alert, warning=settings.psi_warning)
+    return report.select("feature", "baseline_values", "current_values", "psi", "baseline_mean",
+                         "current_mean", "status")

@@ -6,7 +6,11 @@ import random
 import numpy as np
 import pytest
 
+from stayline.config import DEFAULT
 from stayline.operators.drift import psi_table
+from stayline.operators.features import ALL_FEATURE_COLUMNS
+from stayline.plans.layers import Layers
+from stayline.plans.score_jobs import scoring_day_drift, scoring_features
 
 
 def _psi(expected, actual, bins=10):
@@ -57,3 +61,23 @@ def test_open_ended_bins_keep_values_outside_the_baseline_range(spark):
     closed = psi_table(b, c, ["x"]).first()["psi"]
     opened = psi_table(b, c, ["x"], open_ended=True).first()["psi"]
     assert opened > closed
+
+
+def test_drift_of_the_scored_members_matches_numpy(spark, sf0001):
+    lay = Layers(spark, sf0001)
+    first, end = DEFAULT.drift_baseline
+    samples = [r for r in lay.samples.collect() if first <= r["reference_date"] < end]
+    members = scoring_features(lay, DEFAULT.cutoff).collect()
+    report = {r["feature"]: r for r in scoring_day_drift(spark, sf0001).collect()}
+    assert set(report) == set(ALL_FEATURE_COLUMNS)
+    for f, r in report.items():
+        base = [float(x[f]) for x in samples if x[f] is not None]
+        now = [float(x[f]) for x in members if x[f] is not None]
+        assert (r["baseline_values"], r["current_values"]) == (len(base), len(now))
+        assert math.isclose(r["psi"], _psi(base, now), abs_tol=1e-4), f
+        assert math.isclose(r["current_mean"], np.mean(now)) if now else r["current_mean"] is None
+
+
+def test_a_scoring_day_inside_the_baseline_period_is_refused(spark, sf0001):
+    with pytest.raises(ValueError):
+        scoring_day_drift(spark, sf0001, as_of=DEFAULT.drift_baseline[0])

@@ -1,4 +1,4 @@
-"""Tree SHAP values equal brute-force Shapley values and add up to the model margin."""
+"""Tree SHAP values equal brute-force Shapley values; contributions add up to the score."""
 
 import itertools
 import math
@@ -9,7 +9,8 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 
-from stayline.operators.explain import ensemble_shap, read_trees
+from stayline.config import MODEL_FEATURES, SPECIALISTS
+from stayline.operators.explain import Leaf, ScoreLayers, ensemble_shap, read_trees, score_shap
 
 
 def _expected(nodes, x, subset):
@@ -80,3 +81,22 @@ def test_shap_adds_up_to_log_odds(spark, small_model):
     phi, base = ensemble_shap(xs, trees, weights)
     margins = np.array([2 * r["rawPrediction"][1] for r in rows])
     assert np.allclose(phi.sum(axis=1) + base, margins, atol=1e-9)
+
+
+def _stump(feature, threshold, low, high):
+    """A made-up tree for the test: one split, half the rows on each side."""
+    return [Leaf(low, [feature], [[(threshold, True)]], np.array([0.5])),
+            Leaf(high, [feature], [[(threshold, False)]], np.array([0.5]))]
+
+
+def test_a_specialist_with_a_negative_weight_turns_its_features_signs():
+    trees = {name: ([_stump(0, 5.0, -1.0, 1.0)], [0.5]) for name in SPECIALISTS}
+    weights = dict.fromkeys(SPECIALISTS, 1.0) | {"financial": -2.0}
+    x = np.full((2, len(MODEL_FEATURES)), 9.0)
+    x[1] = np.nan
+    phi, base = score_shap(x, trees, ScoreLayers(weights, {}, 0.3))
+    for name, feats in SPECIALISTS.items():
+        high, missing = phi[:, MODEL_FEATURES.index(feats[0])]
+        assert high * weights[name] > 0 > missing * weights[name]
+    p = 1 / (1 + np.exp(-np.array([1.0, -1.0])))
+    assert np.allclose(phi.sum(axis=1) + base, 0.3 + sum(weights.values()) * p)
