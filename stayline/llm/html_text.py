@@ -4,8 +4,10 @@ Every element's density is its number of characters outside links per tag.
 The element whose children's densities add up to the most holds the article.
 The smallest density on the way from the body to it is the page's threshold:
 other elements that reach it, such as a headline beside the article's text,
-belong to the text as well, and so does every top headline.  Menus, forms, adverts and the like are taken out
-beforehand by what their tags, roles and class names say.
+belong to the text as well, and so does every top headline.  Menus, forms,
+adverts and the like are taken out beforehand by what their tags, roles and
+class names say.  A name such as "related-work" leaves it open; such a section
+of the article stays if its density reaches the threshold.
 """
 
 from __future__ import annotations
@@ -42,6 +44,15 @@ _NAMES = frozenset(("ad", "ads", "advert", "adverts", "advertisement", "advertis
                     "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination",
                     "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
                     "subscribe", "toolbar", "widget"))
+#: Those of the names above that also begin the names of an article's own sections,
+_TOPICS = frozenset(("banner", "gdpr", "menu", "modal", "navigation", "notice", "promo", "related", "share", "sharing",
+                     "social", "toolbar", "widget"))
+#: unless only words for parts of a page stand beside them.
+_PARTS = frozenset(("area", "article", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "card",
+                    "container", "content", "group", "header", "icon", "icons", "inner", "item", "items", "left",
+                    "link", "links", "list", "main", "media", "module", "news", "outer", "page", "panel", "post",
+                    "posts", "right", "row", "section", "site", "stories", "story", "text", "title", "top", "wrap",
+                    "wrapper"))
 #: A start tag of the key closes open elements of these kinds, up to the nearest of the named containers.
 _CLOSES = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
            "tr": (("tr",), ("table",)), "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table")),
@@ -52,6 +63,7 @@ _CLOSES = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)),
 class _Element:
     tag: str
     skip: bool = False
+    in_doubt: bool = False
     content: list = field(default_factory=list)
     tags: int = 1
     characters: int = 0
@@ -61,20 +73,27 @@ class _Element:
         return self.characters / self.tags
 
 
-def _is_boilerplate(tag: str, attributes: str, is_open: Counter) -> bool:
+def _is_boilerplate(tag: str, attributes: str, is_open: Counter) -> tuple[bool, bool]:
+    """Whether an element is no part of the article, and whether only its name says so and may mean a topic."""
     if tag in _BOILERPLATE:
-        return True
+        return True, False
     if tag == "header":
-        return not (is_open["article"] or is_open["main"])
+        return not (is_open["article"] or is_open["main"]), False
     if tag in ("html", "body", "article", "main") or not attributes:
-        return False
+        return False, False
+    in_doubt = False
     for name, value in _ATTRIBUTE.findall(attributes):
-        words = value.strip("\"'").lower()
-        if name.lower() == "hidden" or name.lower() == "role" and words in _ROLES:
-            return True
-        if name.lower() in ("class", "id") and not _NAMES.isdisjoint(re.split(r"[^a-z]+", words)):
-            return True
-    return False
+        name, value = name.lower(), value.strip("\"'").lower()
+        if name == "hidden" or name == "role" and value in _ROLES:
+            return True, False
+        for one in value.split() if name in ("class", "id") else ():
+            words = {word for word in re.split(r"[^a-z]+", one) if word}
+            if not _NAMES.isdisjoint(words):
+                if words & _NAMES <= _TOPICS and any(len(word) > 2 for word in words - _NAMES - _PARTS):
+                    in_doubt = True
+                else:
+                    return True, False
+    return in_doubt, in_doubt
 
 
 def _close(stack: list[_Element], is_open: Counter, kinds: tuple[str, ...], within: tuple[str, ...]) -> None:
@@ -113,7 +132,10 @@ def _parse(page: str) -> _Element:
             _close(stack, is_open, ("p",), ("table", "td", "th", "button", "object"))
         if tag in _CLOSES:
             _close(stack, is_open, *_CLOSES[tag])
-        element = _Element(tag, stack[-1].skip or _is_boilerplate(tag, found[3], is_open))
+        skip, in_doubt = _is_boilerplate(tag, found[3], is_open)
+        if stack[-1].skip and not stack[-1].in_doubt:
+            skip, in_doubt = True, False
+        element = _Element(tag, skip, in_doubt)
         stack[-1].content.append(element)
         if tag in _RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(page, at)
@@ -147,6 +169,23 @@ def _measure(root: _Element) -> list[_Element]:
     return order
 
 
+def _restore_sections(article: _Element, threshold: float) -> bool:
+    """Takes back dense sections of the article that are left out for their names; whether there were any."""
+    restored, todo = False, [article]
+    while todo:
+        for x in todo.pop().content:
+            if not isinstance(x, _Element):
+                continue
+            if x.in_doubt:
+                x.skip = x.in_doubt = False
+                _measure(x)
+                x.skip = x.characters == 0 or x.density() < threshold
+                restored |= not x.skip
+            if not x.skip:
+                todo.append(x)
+    return restored
+
+
 def _chosen(root: _Element) -> set[int]:
     """Identities of the elements whose whole text is kept."""
     order = _measure(root)
@@ -158,6 +197,8 @@ def _chosen(root: _Element) -> set[int]:
         element = above[id(element)]
         if element.tag != "html":
             threshold = min(threshold, element.density())
+    if _restore_sections(best, threshold):
+        return _chosen(root)
     return {id(best)} | {id(e) for e in blocks if e.characters and (e.density() >= threshold or e.tag == "h1")
                          and not any(isinstance(x, _Element) and x.tag not in _INLINE for x in e.content)}
 
