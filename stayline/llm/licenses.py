@@ -18,6 +18,9 @@ from stayline.llm.tables import free_name
 #: Phrases that always count: words in order, and their label.
 PHRASES = (("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc"))
 
+#: Version and kind of a Creative Commons license.
+_PORT = "(?: [1-4] [05])?(?: (?:international|unported|generic))?"
+
 #: Label: (keyword, pattern of the license's name, its identifier in SPDX tags), as lower-case words.
 LICENSES = {
     "0bsd": ("bsd", "(?:zero clause|0) bsd", "0bsd"),
@@ -31,12 +34,12 @@ LICENSES = {
     "bsd-4": ("bsd", "(?:4|four) clause bsd|original bsd", "bsd 4 clause"),
     "bsl-1": ("boost", "boost software license(?: version| v)?(?: 1 0)?", "bsl 1 0"),
     "busl-1": ("business", "business source license(?: version| v)?(?: 1 1)?", "busl 1 1"),
-    "cc-by": ("attribution", "(?:creative commons|cc) attribution(?: [1-4] 0)?", "cc by [1-4] 0"),
-    "cc-by-nc": ("noncommercial", "(?:creative commons|cc) attribution non ?commercial(?: [1-4] 0)?", "cc by nc [1-4] 0"),
-    "cc-by-nc-nd": ("noderivatives", "(?:creative commons|cc) attribution non ?commercial no ?derivatives(?: [1-4] 0)?", "cc by nc nd [1-4] 0"),
-    "cc-by-nc-sa": ("sharealike", "(?:creative commons|cc) attribution non ?commercial share ?alike(?: [1-4] 0)?", "cc by nc sa [1-4] 0"),
-    "cc-by-nd": ("noderivatives", "(?:creative commons|cc) attribution no ?derivatives(?: [1-4] 0)?", "cc by nd [1-4] 0"),
-    "cc-by-sa": ("sharealike", "(?:creative commons|cc) attribution share ?alike(?: [1-4] 0)?", "cc by sa [1-4] 0"),
+    "cc-by": ("attribution", "(?:creative commons|cc) attribution" + _PORT, "cc by [1-4] 0"),
+    "cc-by-nc": ("attribution", "(?:creative commons|cc) attribution non ?commercial" + _PORT, "cc by nc [1-4] 0"),
+    "cc-by-nc-nd": ("attribution", "(?:creative commons|cc) attribution non ?commercial no ?derivatives" + _PORT, "cc by nc nd [1-4] 0"),
+    "cc-by-nc-sa": ("attribution", "(?:creative commons|cc) attribution non ?commercial share ?alike" + _PORT, "cc by nc sa [1-4] 0"),
+    "cc-by-nd": ("attribution", "(?:creative commons|cc) attribution no ?derivatives" + _PORT, "cc by nd [1-4] 0"),
+    "cc-by-sa": ("attribution", "(?:creative commons|cc) attribution share ?alike" + _PORT, "cc by sa [1-4] 0"),
     "cc0-1": ("cc0", "cc0(?: 1 0)?(?: universal)?", "cc0 1 0"),
     "cddl-1": ("distribution", "common development and distribution license(?: version| v)?(?: 1 [01])?", "cddl 1 [01]"),
     "cecill-2": ("cecill", "cecill(?: free software)?(?: license)?(?: version| v)?(?: 2 [01])?", "cecill 2 [01]"),
@@ -82,30 +85,96 @@ LICENSES = {
     "zpl-2": ("zope", "zope public license(?: version| v)?(?: 2 [01])?", "zpl 2 [01]"),
 }
 
+#: Label: (keyword, pattern of the license's usual short name).
+SHORT_NAMES = {
+    "agpl-3": ("agpl", "(?:gnu )?agpl ?v? ?3(?: 0)?"),
+    "apache-1": ("apache", "apache v? ?1(?: [01])?"),
+    "apache-2": ("apache", "apache v? ?2(?: 0)?"),
+    "artistic-2": ("artistic", "artistic 2(?: 0)?"),
+    "bsd-2": ("bsd", "bsd 2(?: clause)?"),
+    "bsd-3": ("bsd", "bsd 3(?: clause)?"),
+    "bsd-4": ("bsd", "bsd 4(?: clause)?"),
+    "bsl-1": ("bsl", "bsl 1 0"),
+    "busl-1": ("sl 1 1", "(?:busl|bsl) 1 1"),
+    "cc-by": ("cc by", "cc by(?: [1-4] [05])?"),
+    "cc-by-nc": ("cc by nc", "cc by nc(?: [1-4] [05])?"),
+    "cc-by-nc-nd": ("cc by nc nd", "cc by nc nd(?: [1-4] [05])?"),
+    "cc-by-nc-sa": ("cc by nc sa", "cc by nc sa(?: [1-4] [05])?"),
+    "cc-by-nd": ("cc by nd", "cc by nd(?: [1-4] [05])?"),
+    "cc-by-sa": ("cc by sa", "cc by sa(?: [1-4] [05])?"),
+    "cddl-1": ("cddl", "cddl(?: ?v? ?1 [01])?"),
+    "epl-1": ("epl", "epl ?v? ?1(?: 0)?"),
+    "epl-2": ("epl", "epl ?v? ?2(?: 0)?"),
+    "eupl-1": ("eupl", "eupl(?: ?v? ?1 [0-2])?"),
+    "gfdl-1": ("gfdl", "(?:gnu )?gfdl(?: ?v? ?1 [1-3])?"),
+    "gpl-1": ("gpl", "gpl ?v? ?1(?: 0)?"),
+    "gpl-2": ("gpl", "gpl ?v? ?2(?: 0)?"),
+    "gpl-3": ("gpl", "gpl ?v? ?3(?: 0)?"),
+    "lgpl-2": ("lgpl", "(?:gnu )?lgpl ?v? ?2(?: [01])?"),
+    "lgpl-3": ("lgpl", "(?:gnu )?lgpl ?v? ?3(?: 0)?"),
+    "mpl-1": ("mpl", "mpl ?v? ?1(?: [01])?"),
+    "mpl-2": ("mpl", "mpl ?v? ?2(?: 0)?"),
+    "odbl-1": ("odbl", "odbl(?: ?v? ?1 0)?"),
+    "ofl-1": ("ofl", "(?:sil )?ofl(?: ?v? ?1 [01])?"),
+    "osl-3": ("osl", "osl ?v? ?3(?: 0)?"),
+    "sspl-1": ("sspl", "sspl(?: ?v? ?1(?: 0)?)?"),
+}
+
+_FSF = " as published by the free software foundation(?: either)? version "
+_BSD = "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"
+_FEE = "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
+
+#: (label, keyword, pattern): sentences from the licenses' texts and their usual notices.
+TEXTS = (
+    ("0bsd", "hereby", _FEE + "(?! provided)"),
+    ("agpl-3", "affero", "gnu affero general public license" + _FSF + "3"),
+    ("bsd-2", "redistribution", _BSD),
+    ("bsd-3", "redistribution", _BSD + "(?: (?!advertising )[^ ]+){1,150}? (?:neither the name|the name of)"),
+    ("bsd-4", "redistribution", _BSD + "(?: [^ ]+){1,150}? all advertising materials"),
+    ("bsl-1", "hereby", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("cc0-1", "waived", "waived all copyright and related or neighboring rights"),
+    ("gpl-1", "gnu", "gnu general public license" + _FSF + "1"),
+    ("gpl-2", "gnu", "gnu general public license" + _FSF + "2"),
+    ("gpl-3", "gnu", "gnu general public license" + _FSF + "3"),
+    ("isc", "hereby", _FEE + " provided that the above copyright notice"),
+    ("lgpl-2", "gnu", "gnu (?:lesser|library) general public license" + _FSF + "2(?: 1)?"),
+    ("lgpl-3", "lesser", "gnu lesser general public license" + _FSF + "3"),
+    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("mpl-2", "mozilla", "subject to the terms of the mozilla public license v 2 0"),
+    ("postgresql", "hereby", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "want", "do what the fuck you want to public license"),
+    ("zlib", "warranty", "this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
+)
+
 #: Before a license's name; what follows need not hold the word license.
 _UNDER = "(?:licensed|released|distributed|available|published|provided|redistributed) under"
 
 #: (priority, what stands before the name, after it, use the tag's identifier): most telling first.
 SETTINGS = (
     (4, "spdx license identifier ", "", True),
-    (3, _UNDER + " (?:the )?(?:terms of )?(?:the )?", "(?: licen[cs]e)?", False),
+    (3, _UNDER + " (?:the |an? )?(?:terms of )?(?:the |an? )?", "(?: licen[cs]e)?", False),
     (2, "(?:covered by|subject to|governed by|see) (?:the )?(?:terms of )?(?:the )?", " licen[cs]e", False),
     (1, "(?:the )?", " licen[cs]e", False),
 )
 #: Texts without any of these, and without ``_UNDER``, have no license statement.
-GATES = ("licen", "cc by", "cc-by", "cc0")
+GATES = ("licen", "cc by", "cc-by", "cc0", "hereby", "redistribution", "unencumbered", "waived", "warranty")
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def signature_rules() -> list[dict]:
-    """All rules, most telling first: the base phrases, then every license in every setting."""
+    """All rules, most telling first: base phrases, the licenses' own texts, then every name in every setting."""
     rules = [{"label": label, "priority": 9, "keyword": phrase.split()[-2], "pattern": phrase} for phrase, label in PHRASES]
+    rules += [{"label": label, "priority": 5, "keyword": keyword, "pattern": pattern} for label, keyword, pattern in TEXTS]
     for priority, before, after, tag in SETTINGS:
         for label, (keyword, name, identifier) in LICENSES.items():
             rules.append({"label": label, "priority": priority, "keyword": "spdx" if tag else keyword,
                           "pattern": f"{before}(?:{identifier if tag else name}){after}"})
+        if not tag:
+            rules += [{"label": label, "priority": priority, "keyword": keyword, "pattern": f"{before}(?:{name}){after}"}
+                      for label, (keyword, name) in SHORT_NAMES.items()]
     return rules
 
 

@@ -29,6 +29,13 @@ def test_fingerprints_estimate_containment(spark, documents):
     ("<main><header><h1>Title</h1></header><div><p>First long paragraph.</p><p>Second long paragraph.</p></div></main>",
      "Title\n\nFirst long paragraph.\n\nSecond long paragraph."),
     ("<p>one<p>two</b></div>&copy", "one\n\ntwo©"),
+    ("<article><p>What we did.</p><div class='related-work'><h2>Others</h2><p>They did something else before.</p></div></article>",
+     "What we did.\n\nOthers\n\nThey did something else before."),
+    ("<article><p>What we did.</p><div class='related-work-links'><ul><li><a href=x>A linked story</a><li><a href=y>Another</a></ul></div></article>",
+     "What we did."),
+    ("<article><p>What we did.</p><div class='related posts'><p>Our most read story of the whole year</p></div><div id='notice-box'>Accept it</div></article>",
+     "What we did."),
+    ("<nav><div class='social-policy'><p>A long line within a menu</p></div></nav><p>x</p>", "x"),
 ])
 def test_main_text_of_made_up_pages(page, text):
     assert main_text(page) == text
@@ -76,6 +83,34 @@ def test_license_statements_without_the_word_license(documents):
     assert {r["doc_id"]: [x["label"] for x in r["licenses"]] for r in scan_licenses(documents(rows)).collect()} == {1: ["gpl-3"], 2: ["mit"], 3: ["zlib"], 4: []}
 
 
+@pytest.fixture(scope="module")
+def labels_of(documents):
+    def run(texts):
+        found = scan_licenses(documents(list(enumerate(texts)))).orderBy("doc_id").collect()
+        return [sorted({x["label"] for x in r["licenses"]}) for r in found]
+    return run
+
+
+def test_usual_license_notices(labels_of):
+    notices = {"Licensed under Apache 2.0": "apache-2", "licensed under GPLv3.": "gpl-3", "licensed under CC BY-SA 4.0": "cc-by-sa",
+               "licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+               "under the Creative Commons Attribution-Share Alike 3.0 Unported License": "cc-by-sa",
+               "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License": "gpl-2",
+               "the GNU Lesser General Public License as published by the Free Software Foundation, version 3": "lgpl-3", "the LGPL-2.1 license": "lgpl-2"}
+    assert labels_of(notices) == [[label] for label in notices.values()]
+
+
+def test_opening_sentences_of_license_texts(labels_of):
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
+           "conditions are met: 1. Redistributions of source code must retain the above notice. ")
+    fee = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    assert labels_of([
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\")",
+        bsd, bsd + "2. Neither the name of the holder nor", bsd + "3. All advertising materials must say so. 4. Neither the name of the holder nor",
+        fee + ".", fee + ", provided that the above copyright notice", "Permission is hereby granted to leave the room; no warranty.",
+    ]) == [["mit"], ["bsd-2"], ["bsd-3"], ["bsd-4"], ["0bsd"], ["isc"], []]
+
+
 def test_languages_of_held_out_texts(documents):
     words = {"xx": "bala mora tuki nalo sera", "yy": "grok strund vlekt brom"}
     rows = [(i, " ".join(words[lang].split()[(i + k) % 4] for k in range(9)), lang) for i, lang in enumerate(["xx", "yy"] * 20)]
