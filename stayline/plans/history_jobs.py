@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stayline.config import DEFAULT, Settings
 from stayline.functions.exprs import lit_date, month_start
 from stayline.operators import contract_history as CH
+from stayline.operators import defaults
 from stayline.operators import evaluation as EV
 from stayline.operators import member_flow as MF
 from stayline.operators import outcomes as OC
@@ -124,3 +125,9 @@ def playbook_effectiveness(spark: SparkSession, data_dir: str, settings: Setting
         F.struct("score_date", "playbook_id"), F.struct("score_date", "scored_at", "prediction_id")).alias("first")).select("member_id", "first.*")
     contacted = OC.with_contacted(first, lay.src.executions)
     return MF.playbook_effectiveness(SC.label_churned(contacted, lay.events, window), lay.src.receivables, window)
+
+
+def default_periods(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, as_of: dt.date | None = None) -> DataFrame:
+    """When each member was in default, going by payment dates, what they owed and how often they still trained."""
+    lay = Layers(spark, data_dir, settings)
+    return defaults.default_periods(lay.receivables, lay.visits, as_of or settings.cutoff)

@@ -102,4 +102,5 @@ JOBS = {
     "cohort_retention_curve": H.cohort_retention_curve,
     "branch_transfer_visits": H.branch_transfer_visits,
     "playbook_effectiveness": H.playbook_effectiveness,
+    "default_periods": H.default_periods,
 }
