@@ -15,18 +15,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
-from stayline.llm.tables import free_name, stored
+from stayline.llm.tables import free_name, sized, stored
 from stayline.llm.words import mix64, span_hashes, text_slices, word_bounds
 
 FEATURES = 1 << 18
-#: At most about this many labelled documents are read to fit the classifier.
-SAMPLE_DOCUMENTS = 8_000
+#: About this many different labelled texts, at most, take part in fitting the classifier.
+SAMPLE_DOCUMENTS = 12_000
 STEPS = 300
 #: Standard errors between a feature's shares in good and bad texts from which it counts.
 CLEAR = 8.0
+#: Rates of more sections than this are joined by a shuffle instead of being sent to every executor.
+MOST_SENT_SITES = 200_000
 #: Documents below this probability of being good are rejected.
 LEAST_QUALITY = 0.5
 
@@ -62,20 +66,30 @@ class TextClassifier:
         return np.array(out)
 
 
-def _fit(sets: list[np.ndarray], good: np.ndarray) -> tuple[np.ndarray, float]:
+@F.arrow_udf(ArrayType(IntegerType()))
+def _feature_numbers(texts: pa.Array) -> pa.Array:
+    sets = [numbers for part in _features(texts) for numbers in part]
+    ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *sets])))
+
+
+def _clear(seen: Column, seen_good: Column, good: int, n: int) -> Column:
+    """Whether a feature's shares in ``good`` of ``n`` texts and in the others differ clearly.
+
+    Chance finds among many rare words thus carry no weight.
+    """
+    share, bad = seen / n, n - good
+    gap = F.abs(seen_good / good - (seen - seen_good) / bad)
+    return (gap > CLEAR * F.sqrt(share * (1 - share) * (1 / good + 1 / bad))) & (seen >= 3)
+
+
+def _fit(flat: np.ndarray, doc: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic regression on binary features (Adam, light shrinkage).
 
-    Only features that good and bad texts clearly have in different shares
-    take part, so that chance finds among many rare words carry no weight.
+    Text ``doc[i]`` has feature ``flat[i]``; ``good`` has a value per text.
     """
-    sizes, n = np.array([len(x) for x in sets]), len(sets)
-    flat, doc = np.concatenate(sets), np.repeat(np.arange(n, dtype=np.int32), sizes)
-    seen, seen_good = np.bincount(flat, minlength=FEATURES), np.bincount(flat[good[doc]], minlength=FEATURES)
-    share, spread = seen / n, 1 / good.sum() + 1 / (~good).sum()
-    gap = np.abs(seen_good / good.sum() - (seen - seen_good) / (~good).sum())
-    kept = ((gap > CLEAR * np.sqrt(share * (1 - share) * spread)) & (seen >= 3))[flat]
-    names, flat = np.unique(flat[kept], return_inverse=True)
-    doc = doc[kept]
+    n = len(good)
+    names, flat = np.unique(flat, return_inverse=True)
     w = np.zeros(len(names) + 1)
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, STEPS + 1):
@@ -90,25 +104,49 @@ def _fit(sets: list[np.ndarray], good: np.ndarray) -> tuple[np.ndarray, float]:
     return weights, float(w[-1])
 
 
+def _sample(labelled: DataFrame, good_columns: tuple[Column, ...], text_column: str, sample: int) -> DataFrame:
+    """``key``, ``good`` and feature ``numbers`` of about ``sample`` different texts, chosen by their hash."""
+    known = labelled.select(F.xxhash64(text_column).alias("key"), F.col(text_column).alias("text"), F.array(*good_columns).alias("good"))
+    known = known.where(F.col("text").isNotNull() & ~F.exists("good", lambda x: x.isNull()))
+    texts = known.agg(F.approx_count_distinct("key", 0.02)).first()[0]
+    share = min(1.0, sample / max(1, texts))
+    votes = [F.avg(F.col("good")[i].cast("int")) >= 0.5 for i in range(len(good_columns))]
+    chosen = known.where(F.pmod("key", F.lit(1 << 20)) < int(share * (1 << 20)))
+    return (chosen.groupBy("key").agg(F.first("text").alias("text"), F.array(*votes).alias("good"))
+            .select("key", "good", _feature_numbers("text").alias("numbers")))
+
+
 def fit_classifier(labelled: DataFrame, good_columns: tuple[Column, ...], text_column: str = "text",
                    sample: int = SAMPLE_DOCUMENTS) -> TextClassifier:
     """One classifier per boolean column of ``good_columns``; a text is good if all say so.
 
-    About ``sample`` labelled documents are read, chosen by a hash of their
-    text.  Rows without a text or label don't count, and a column with one
-    value only says nothing.
+    A text that stands in many rows counts once, with the label that at least
+    half of them give (good if tied).  Rows without a text or label don't
+    count, and a column with one value only says nothing.  Executors turn
+    texts into feature numbers and choose the telling ones; the driver receives
+    only those of the sampled texts.
     """
-    known = labelled.select(F.col(text_column).alias("text"), F.array(*good_columns).alias("good"))
-    known = known.where(F.col("text").isNotNull() & ~F.exists("good", lambda x: x.isNull()))
-    share = min(1.0, sample / max(1, known.count()))
-    rows = (known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
-            .orderBy(F.xxhash64("text"), "text").toArrow())
-    if not rows.num_rows:
+    texts = stored(_sample(labelled, good_columns, text_column, sample), "labelled")
+    goods = [F.count_if(F.col("good")[i]).alias(f"good{i}") for i in range(len(good_columns))]
+    whole = texts.agg(F.count("*").alias("n"), *goods).first()
+    fitted = [i for i in range(len(good_columns)) if 0 < whole[f"good{i}"] < whole["n"]]
+    if not fitted:
         return TextClassifier(np.zeros((0, FEATURES)), np.zeros(0))
-    sets = [numbers for part in _features(rows["text"]) for numbers in part]
-    labels = np.array(rows["good"].to_pylist(), bool)
-    fits = [_fit(sets, column) for column in labels.T if 0 < column.sum() < len(column)]
-    return TextClassifier(np.array([w for w, _ in fits]).reshape(-1, FEATURES), np.array([b for _, b in fits]))
+    numbers = texts.select("key", "good", F.explode("numbers").alias("number"))
+    clear = [_clear(F.col("seen"), F.col(f"good{i}"), whole[f"good{i}"], whole["n"]) for i in fitted]
+    telling = stored(numbers.groupBy("number").agg(F.count("*").alias("seen"), *goods)
+                     .select("number", F.array(*clear).alias("clear")).where(F.exists("clear", lambda x: x)), "telling")
+    # At most FEATURES rows, so the broadcast is small.
+    told = numbers.join(F.broadcast(telling), "number").groupBy("key").agg(F.array_sort(F.collect_list("number")).alias("told"))
+    rows = texts.select("key", "good").join(told, "key", "left").orderBy("key").toArrow()
+    lists, labels = rows["told"].combine_chunks(), np.array(rows["good"].to_pylist(), bool)
+    flat = pc.list_flatten(lists).to_numpy()
+    doc = np.repeat(np.arange(len(labels)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+    marks = telling.toArrow()
+    clear_for = np.zeros((FEATURES, len(fitted)), bool)
+    clear_for[marks["number"].to_numpy()] = np.array(marks["clear"].to_pylist(), bool).reshape(-1, len(fitted))
+    fits = [_fit(flat[kept], doc[kept], labels[:, i]) for i, kept in zip(fitted, clear_for[flat].T)]
+    return TextClassifier(np.array([w for w, _ in fits]), np.array([b for _, b in fits]))
 
 
 def _logit(p: Column) -> Column:
@@ -155,6 +193,7 @@ def score_quality(docs: DataFrame, classifier: TextClassifier, host: str = "sour
     rates = (sections.join(prior, F.col("host").eqNullSafe(F.col("of")))
              .select(F.col("host").alias("rated_host"), F.col("section").alias("rated_section"),
                      ((F.col("good") + below * F.col("prior")) / (F.col("n") + below)).alias("rated")))
+    rates = sized(stored(rates, "rates"), MOST_SENT_SITES)
     known = judged.join(rates, judged[host].eqNullSafe(F.col("rated_host"))
                         & judged[section].eqNullSafe(F.col("rated_section")), "left")
     moved = _logit(F.col(evidence)) + _logit(F.col("rated")) - _logit(F.lit(overall))

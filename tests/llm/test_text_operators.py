@@ -6,7 +6,7 @@ from stayline.llm.html_text import main_text
 from stayline.llm.language import identify_language, learn_languages
 from stayline.llm.licenses import scan_licenses
 from stayline.llm.personal_data import find_personal_data, personal_spans, redact
-from stayline.llm.quality import fit_classifier, score_quality
+from stayline.llm.quality import _sample, fit_classifier, score_quality
 
 
 def test_fingerprints_estimate_containment(spark, documents):
@@ -132,3 +132,15 @@ def test_quality_learns_words_and_sites(documents):
     assert found[0][1] < 0.3 < 0.7 < found[1][1]
     unlabelled = score_quality(docs, fit_classifier(docs.limit(0), (F.col("doc_id") > 0,)))
     assert {r["quality_"] >= 0.5 for r in unlabelled.collect()} == {True}
+
+
+def test_copies_of_a_labelled_text_count_once(documents):
+    rows = [(i, "one common notice") for i in range(400)] + [(400 + i, f"text {i} " + ("junk" if i % 2 else "fine")) for i in range(400)]
+    docs = documents(rows + [(800, None), (801, "")])
+    sampled = _sample(docs, (F.col("doc_id") % 2 == 0,), "text", 100)
+    assert 50 < sampled.count() < 160 and sampled.select("key").distinct().count() == sampled.count()
+    assert _sample(docs, (F.col("doc_id") % 2 == 0,), "text", 10_000).count() == 402
+    scored = score_quality(docs.withColumns({"source": F.lit("a"), "lang": F.lit(None).cast("string")}),
+                           fit_classifier(docs, (F.col("doc_id") % 2 == 0, F.lit(True))))
+    found = {r["doc_id"]: r["quality"] for r in scored.collect()}
+    assert len(found) == 802 and all((found[i] >= 0.5) == (i % 2 == 0) for i in range(400, 800))
