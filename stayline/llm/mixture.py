@@ -53,23 +53,23 @@ def fair_queue(docs: DataFrame, weights: DataFrame, id_column: str = "doc_id", s
                text_column: str = "text", most: int = MOST_COPIES, seed: int = SEED) -> DataFrame:
     """What the mix takes of every document, one row per input row.
 
-    Returns ``id``, ``source``, ``size``, ``source_size``, ``target``, the
+    Returns ``id``, ``text_key`` (a hash of the text), ``source``, ``size``, ``source_size``, ``target``, the
     number of whole ``copies``, the words ``cut`` from one more copy where the
     budget ends, and ``finish``, the first copy's virtual finish time.
     ``weights`` names every source once (null is a source).  Texts without
-    words are never taken.  The order within a source depends on the ids and
-    ``seed`` alone, so reruns agree.
+    words are never taken.  The order within a source depends on ``seed`` and
+    the ids alone, or the text where there is no id, so reruns agree.
     """
-    sizes = stored(docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"),
+    sizes = stored(docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_key"), F.col(source_column).alias("source"),
                                word_count(F.col(text_column)).alias("size")), "sizes")
     slices = max(1, sizes.count() // SLICE_DOCUMENTS)
-    place = F.xxhash64(F.lit(seed), "id")
+    place = F.when(F.col("id").isNull(), F.xxhash64(F.lit(seed), "text_key")).otherwise(F.xxhash64(F.lit(seed), "id"))
     queued = sizes.withColumn("place", place).withColumn("slice", F.pmod(F.shiftrightunsigned("place", 1), F.lit(slices)))
     before = (queued.groupBy("source", "slice").agg(F.sum("size").alias("own"))
               .withColumn("before", F.sum("own").over(Window.partitionBy("source").orderBy("slice")) - F.col("own"))
               .select(F.col("source").alias("of"), F.col("slice").alias("part"), "before"))
     targets = source_targets(sizes, weights, most).withColumnRenamed("source", "served")
-    within = Window.partitionBy("source", "slice").orderBy("place", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source", "slice").orderBy("place", "id", "size", "text_key").rowsBetween(Window.unboundedPreceding, 0)
     ended = (queued.withColumn("through", F.sum("size").over(within))
              .join(before, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("part")))
              .join(targets, F.col("source").eqNullSafe(F.col("served")))
@@ -81,22 +81,25 @@ def fair_queue(docs: DataFrame, weights: DataFrame, id_column: str = "doc_id", s
     cut = F.floor(F.col("size") + room - F.col("copies") * F.col("source_size"))
     return (ended.withColumn("copies", copies)
             .withColumn("cut", F.when((F.col("copies") < most) & (F.col("size") > 0), F.greatest(cut, F.lit(0))).otherwise(0).cast("long"))
-            .select("id", "source", "size", "source_size", "target", "copies", "cut",
+            .select("id", "text_key", "source", "size", "source_size", "target", "copies", "cut",
                     (F.col("end") / F.col("weight")).alias("finish"), (F.col("source_size") / F.col("weight")).alias("round")))
 
 
-def mixed_documents(docs: DataFrame, queue: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def mixed_documents(docs: DataFrame, queue: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The mix itself: a row per whole copy taken, range-sorted by virtual finish time.
 
     Columns are those of ``docs`` and ``finish_time``.  A copy that the end of
     the budget cuts is taken whole if more than half of it fits.  Documents
-    must have ids; rows that repeat an id are taken as often as the first.
+    are told apart by id and text, so those without an id or with another's
+    take part too; rows that repeat both are all taken as often as one of them.
     """
-    times = queue.select("id", "finish", "round", (F.col("copies") + (2 * F.col("cut") > F.col("size")).cast("int")).alias("taken"))
-    times = times.where("taken > 0").dropDuplicates(["id"])
-    copies = times.select(F.col("id").alias("taken_id"), F.explode(F.transform(
+    taken = F.col("copies") + (2 * F.col("cut") > F.col("size")).cast("int")
+    times = (queue.withColumn("taken", taken).where("taken > 0").groupBy("id", "text_key")
+             .agg(F.min(F.struct("finish", "round", "taken")).alias("first")).select("id", "text_key", "first.*"))
+    copies = times.select(F.col("id").alias("taken_id"), F.col("text_key").alias("taken_key"), F.explode(F.transform(
         F.sequence(F.lit(0), F.col("taken") - 1), lambda k: F.col("finish") + k * F.col("round"))).alias("finish_time"))
-    return (docs.join(copies, docs[id_column] == F.col("taken_id")).drop("taken_id")
+    same = docs[id_column].eqNullSafe(F.col("taken_id")) & (F.xxhash64(docs[text_column]) == F.col("taken_key"))
+    return (docs.join(copies, same).drop("taken_id", "taken_key")
             .repartitionByRange("finish_time", id_column).sortWithinPartitions("finish_time", id_column))
 
 

@@ -25,6 +25,13 @@ def test_sources_reach_their_targets(documents):
     assert mixed.where("source = 'a'").count() == 9 and mixed.columns == [*docs.columns, "finish_time"]
 
 
+def test_documents_without_or_with_shared_ids_are_mixed(documents):
+    rows = [(None, "first text"), (None, "second text here"), (7, "third"), (7, "another fourth one"), (8, None), (None, None)]
+    docs = documents(rows, source=["a"] * 6)
+    mixed = mixed_documents(docs, fair_queue(docs, repeating_weights(docs))).collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in mixed) == sorted((str(i), text) for i, text in rows if text)
+
+
 def test_empty_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert fair_queue(docs, repeating_weights(docs)).count() == 0
