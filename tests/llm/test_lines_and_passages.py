@@ -1,5 +1,8 @@
 import random
 
+import pytest
+
+from stayline.llm import decontaminate
 from stayline.llm.decontaminate import contaminated_documents, drop_contaminated
 from stayline.llm.line_dedup import drop_repeated_lines
 
@@ -53,6 +56,38 @@ def test_short_passages_are_found_at_every_position(spark, documents):
     assert sorted((r["doc_id"], r["item_id"], r["equal_words"]) for r in found) == [(i, i // 10, i // 10) for i, _ in rows]
 
 
+def leaked_words(text, item):
+    """Most equal words around a window that a mask finds in both, by trying all pairs of places."""
+    a, b = (" ".join(x.lower().split()).split(" ") for x in (text, item))
+    best = 0
+    for i in range(len(a) - 7):
+        for j in range(len(b) - 7):
+            if any(all(a[i + k] == b[j + k] for k in range(8) if mask[k] == "1") for mask in decontaminate.MASKS):
+                best = max(best, sum(a[i + k] == b[j + k] for k in range(-8, 16) if 0 <= i + k < len(a) and 0 <= j + k < len(b)))
+    return best if best >= min(12, len(b)) else 0
+
+
+@pytest.mark.parametrize("common", [64, 1])
+def test_passages_equal_brute_force(spark, documents, monkeypatch, common):
+    monkeypatch.setattr(decontaminate, "COMMON", common)
+    rng = random.Random(3)
+    phrase = "which of the following words best completes this".split()
+    pick = lambda n: [rng.choice("abcdefghijkl") for _ in range(n)]
+    items = [(i, " ".join(pick(rng.randrange(12)) + phrase * (i % 3 > 0) + pick(rng.randrange(12)))) for i in range(24)] + [(24, None), (25, "")]
+    rows = []
+    for i in range(60):
+        words = pick(rng.randrange(6)) + (rng.choice(items[:24])[1].split(" ") if i % 4 else phrase) + pick(rng.randrange(6))
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(len(words))] = "x"
+        rows.append((i, "  ".join(words).upper()))
+    rows += [(60, rows[1][1]), (61, rows[1][1]), (62, None), (63, "")]
+    docs, benchmark = documents(rows), spark.createDataFrame(items, "item_id long, text string")
+    want = {(i, j): n for i, text in rows for j, item in items if text and item and (n := leaked_words(text, item))}
+    assert {(r["doc_id"], r["item_id"]): r["equal_words"] for r in contaminated_documents(docs, benchmark).collect()} == want
+    left = {r["doc_id"] for r in drop_contaminated(docs, benchmark).collect()}
+    assert len(want) > 40 and left == {i for i, _ in rows} - {i for i, _ in want}
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "doc_id long, text string")
     benchmark = spark.createDataFrame([], "item_id long, text string")
