@@ -91,7 +91,8 @@ def good_documents(spark: SparkSession, data_dir: str, docs: DataFrame | None =
     """
     documents = corpus_table(spark, data_dir, "documents")
     labels = corpus_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("good"), "toxic")
-    classifier = fit_classifier(documents.join(labels, "doc_id"), (F.col("good") == 1, F.col("toxic") == 0))
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    classifier = fit_classifier(texts.join(labels, "doc_id"), (F.col("good") == 1, F.col("toxic") == 0), key_column="text_key")
     scored = score_quality(documents if docs is None else docs, classifier)
     return scored.where(F.col(scored.columns[-1]) >= LEAST_QUALITY)
 

@@ -104,9 +104,10 @@ def _fit(flat: np.ndarray, doc: np.ndarray, good: np.ndarray) -> tuple[np.ndarra
     return weights, float(w[-1])
 
 
-def _sample(labelled: DataFrame, good_columns: tuple[Column, ...], text_column: str, sample: int) -> DataFrame:
+def _sample(labelled: DataFrame, good_columns: tuple[Column, ...], text_column: str, sample: int, key_column: str | None = None) -> DataFrame:
     """``key``, ``good`` and feature ``numbers`` of about ``sample`` different texts, chosen by their hash."""
-    known = labelled.select(F.xxhash64(text_column).alias("key"), F.col(text_column).alias("text"), F.array(*good_columns).alias("good"))
+    key = F.col(key_column) if key_column else F.xxhash64(text_column)
+    known = labelled.select(key.alias("key"), F.col(text_column).alias("text"), F.array(*good_columns).alias("good"))
     known = known.where(F.col("text").isNotNull() & ~F.exists("good", lambda x: x.isNull()))
     texts = known.agg(F.approx_count_distinct("key", 0.02)).first()[0]
     share = min(1.0, sample / max(1, texts))
@@ -117,16 +118,18 @@ def _sample(labelled: DataFrame, good_columns: tuple[Column, ...], text_column:
 
 
 def fit_classifier(labelled: DataFrame, good_columns: tuple[Column, ...], text_column: str = "text",
-                   sample: int = SAMPLE_DOCUMENTS) -> TextClassifier:
+                   sample: int = SAMPLE_DOCUMENTS, key_column: str | None = None) -> TextClassifier:
     """One classifier per boolean column of ``good_columns``; a text is good if all say so.
 
     A text that stands in many rows counts once, with the label that at least
     half of them give (good if tied).  Rows without a text or label don't
     count, and a column with one value only says nothing.  Executors turn
     texts into feature numbers and choose the telling ones; the driver receives
-    only those of the sampled texts.
+    only those of the sampled texts.  ``key_column`` may name a 64-bit hash of
+    the text; where labels come from a join, one made before it saves moving
+    whole texts to count them.
     """
-    texts = stored(_sample(labelled, good_columns, text_column, sample), "labelled")
+    texts = stored(_sample(labelled, good_columns, text_column, sample, key_column), "labelled")
     goods = [F.count_if(F.col("good")[i]).alias(f"good{i}") for i in range(len(good_columns))]
     whole = texts.agg(F.count("*").alias("n"), *goods).first()
     fitted = [i for i in range(len(good_columns)) if 0 < whole[f"good{i}"] < whole["n"]]
