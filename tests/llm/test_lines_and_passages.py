@@ -1,10 +1,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from stayline.llm import decontaminate
 from stayline.llm.decontaminate import contaminated_documents, drop_contaminated
 from stayline.llm.line_dedup import drop_repeated_lines
+from stayline.llm.tables import stored
 
 LINE = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda"
 
@@ -88,6 +90,18 @@ def test_passages_equal_brute_force(spark, documents, monkeypatch, common):
     assert len(want) > 40 and left == {i for i, _ in rows} - {i for i, _ in want}
 
 
+def test_large_benchmarks_are_dealt_out_and_filtered(spark):
+    items = spark.range(3000).selectExpr("id item", "concat_ws(' ', transform(sequence(1, 20), i -> hash(id, i))) text").coalesce(1)
+    windows = decontaminate._benchmark_windows(items)
+    plan = windows._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")
+    assert windows.select(F.spark_partition_id()).distinct().count() == 4
+    hashes = stored(windows.select("seed").distinct(), "hashes")
+    others = spark.range(10_000).select(F.xxhash64("id").alias("seed"))
+    assert hashes.where(decontaminate._may_be_in(hashes)).count() == hashes.count() == 3000 * 13 * 2
+    assert others.where(decontaminate._may_be_in(hashes)).count() < 1000
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "doc_id long, text string")
     benchmark = spark.createDataFrame([], "item_id long, text string")
