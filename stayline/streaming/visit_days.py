@@ -85,13 +85,16 @@ def start_visit_day_stream(spark: SparkSession, source_dir: str, root: str,
     return writer.start()
 
 
-def run_visit_day_stream(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+def run_visit_day_stream(spark: SparkSession, source_dir: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Process every entry file available now and return the daily visit table.
 
+    Each batch rewrites the days it touches, so give a backlog of many files
+    ``files_per_batch`` large enough for a few batches.
+
     The stream's checkpoint lives beside the tables, so running again resumes
     after the last processed file and counts nothing twice.
     """
-    q = start_visit_day_stream(spark, source_dir, root, f"{root.rstrip('/')}/_checkpoint")
+    q = start_visit_day_stream(spark, source_dir, root, f"{root.rstrip('/')}/_checkpoint", files_per_batch)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
