@@ -83,12 +83,15 @@ def start_return_visit_stream(spark: SparkSession, source_dir: str, root: str, m
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
-def run_return_visit_stream(spark: SparkSession, source_dir: str, root: str, members: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def run_return_visit_stream(spark: SparkSession, source_dir: str, root: str, members: DataFrame, settings: Settings = DEFAULT,
+                            files_per_batch: int = 1) -> DataFrame:
     """Process every entry file available now and return all present flags.
 
-    Running again goes on after the last processed file.
+    Running again goes on after the last processed file.  Each batch rewrites the
+    days of the members it touches, so give a backlog of many files
+    ``files_per_batch`` large enough for a few batches.
     """
-    query = start_return_visit_stream(spark, source_dir, root, members, settings)
+    query = start_return_visit_stream(spark, source_dir, root, members, settings, files_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
