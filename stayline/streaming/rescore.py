@@ -170,9 +170,13 @@ def start_rescore_stream(spark: SparkSession, change_dirs: dict[str, str],
 
 def run_rescore_stream(spark: SparkSession, change_dirs: dict[str, str], root: str,
                        model: StackedModel, as_of: dt.date | None = None,
-                       settings: Settings = DEFAULT) -> DataFrame:
-    """Process every change file available now; returns the tier-change log."""
-    q = start_rescore_stream(spark, change_dirs, root, model, as_of, settings)
+                       settings: Settings = DEFAULT, files_per_batch: int = 1) -> DataFrame:
+    """Process every change file available now; returns the tier-change log.
+
+    Each batch scores the members it touches, so give a backlog of many files
+    ``files_per_batch`` (of each table) large enough for a few batches.
+    """
+    q = start_rescore_stream(spark, change_dirs, root, model, as_of, settings, files_per_batch)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
