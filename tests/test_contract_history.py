@@ -2,6 +2,9 @@ import datetime as dt
 import itertools
 import random
 
+from pyspark.sql import functions as F
+
+from stayline.operators import contract_history
 from stayline.operators.contract_history import ContractHistory, contract_versions, contracts_at, feed_differences
 from stayline.sources.keyed_table import KeyedTable
 from stayline.sources.raw import SCHEMAS, read_table
@@ -85,3 +88,10 @@ def test_keyed_table_replaces_all_rows_of_a_key(spark, tmp_path):
         table.replace(frame(*[(k, None) for k in keys]), frame(*new), number)
     assert sorted(map(tuple, table.read().collect())) == [(2, "g"), (3, "f")]
     assert sorted(map(tuple, table.read(before=2).collect())) == [(1, "e"), (3, "d")]
+
+
+def test_tasks_hold_a_bounded_number_of_changes(spark, monkeypatch):
+    monkeypatch.setattr(contract_history, "CHANGES_PER_TASK", 100)
+    changes = spark.range(1000).withColumnRenamed("id", "change_id")
+    sizes = contract_history.dealt_out(changes, 1000, "change_id").groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 11 and max(r["count"] for r in sizes) < 200
