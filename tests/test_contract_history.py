@@ -95,3 +95,12 @@ def test_tasks_hold_a_bounded_number_of_changes(spark, monkeypatch):
     changes = spark.range(1000).withColumnRenamed("id", "change_id")
     sizes = contract_history.dealt_out(changes, 1000, "change_id").groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) == 11 and max(r["count"] for r in sizes) < 200
+
+
+def test_comparing_the_feed_deals_contracts_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(contract_history, "CHANGES_PER_TASK", 100)
+    contracts = spark.range(2000).select(*[(F.col("id") if f.name == contract_history.CONTRACT else F.lit(None)).cast(f.dataType).alias(f.name)
+                                           for f in contract_history.VERSION])
+    gaps = contract_history.feed_differences(contracts, contracts.withColumn("membership_status", F.lit("active")))
+    sizes = [r["count"] for r in gaps.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 200
