@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 from bisect import insort
 from collections.abc import Iterator
 from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,7 +32,9 @@ END_OF_TEXT = 2
 #: Characters per group, about; bounds what one task holds.
 GROUP_CHARACTERS = 1 << 22
 #: About so many characters are encoded at a time.
-PART_CHARACTERS = 1 << 20
+PART_CHARACTERS = 1 << 23
+#: Texts whose words are looked up together, at most; a word that many of them have is looked up once.
+ROWS = 2000
 #: Words that a task remembers as they stand in the texts; of words in small letters it remembers twice as many.
 MOST_KNOWN = 600_000
 #: Stands between words that are encoded together.
@@ -89,8 +93,13 @@ def packed(lengths: list[int], capacity: int) -> list[list[tuple[int, int, int]]
 
 _loaded: dict[int, tuple[Tokenizer, dict[str, bytes], dict[str, bytes]]] = {}
 
+#: Letters that a tokenizer changes one by one, whatever stands beside them.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_letters_and_marks = re.compile(f"([{LETTERS}]+)([!-/:-@\\[-`{{-~]*)").fullmatch
+_letters = re.compile(f"[{LETTERS}]+").fullmatch
 
-def _new_ids(model: Tokenizer, words: list[str]) -> dict[str, bytes]:
+
+def _ids_together(model: Tokenizer, words: list[str]) -> dict[str, bytes]:
     """Ids of each of the words.  They are encoded as one text with a separator between them, which is much faster."""
     mark = model.encode(SEPARATOR, add_special_tokens=False).ids
     alone = [word for word in words if SEPARATOR in word or len(mark) != 1]
@@ -104,17 +113,33 @@ def _new_ids(model: Tokenizer, words: list[str]) -> dict[str, bytes]:
     return found
 
 
+def _new_ids(model: Tokenizer, words: list[str]) -> dict[str, bytes]:
+    """Ids of each of the words.  Those of letters alone go straight to the vocabulary's merges."""
+    plain = [word for word in words if _letters(word)]
+    found = _ids_together(model, [word for word in words if not _letters(word)])
+    as_merged = {ord(letter): "".join(part for part, _ in model.pre_tokenizer.pre_tokenize_str(model.normalizer.normalize_str(letter)))
+                 for letter in set().union(*plain)}
+    merge, ids, ends = model.model.tokenize, [], [0]
+    for word in plain:
+        ids += [token.id for token in merge(word.translate(as_merged))]
+        ends.append(4 * len(ids))
+    data = np.array(ids, "<u4").tobytes()
+    found.update(zip(plain, [data[a:b] for a, b in zip(ends, ends[1:])]))
+    return found
+
+
 def _units(word: str) -> tuple[str, ...]:
     """The word in small letters and the punctuation after it, which are encoded apart anyway; other words as they are."""
-    plain = word.rstrip(".,;:!?")
-    return (plain.lower(), word[len(plain):]) if plain.isascii() and plain.isalnum() else (word,)
+    found = _letters_and_marks(word)
+    return (found[1].lower(), found[2]) if found else (word,)
 
 
 def encoder(tokenizer: str):
     """Function from texts to their ids as little-endian 32-bit integers; ``tokenizer`` is a tokenizer's JSON.
 
-    The tokenizer must ignore case, drop spaces, and treat words between
-    spaces, and punctuation after letters, alone; a task then encodes each word once.
+    The tokenizer must ignore case, drop spaces, treat words between spaces,
+    and punctuation after letters, alone, and change ``LETTERS`` one by one; a
+    task then encodes each word once.
     """
     key = hash(tokenizer)
     if key not in _loaded:
@@ -126,11 +151,18 @@ def encoder(tokenizer: str):
         for table, most in ((known, MOST_KNOWN), (known_units, 2 * MOST_KNOWN)):
             if len(table) > most:
                 table.clear()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        units = {word: _units(word) for words in split for word in set(words).difference(known)}
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        units = {word: _units(word) for word in distinct if word not in known}
         known_units.update(_new_ids(model, list({unit for parts in units.values() for unit in parts}.difference(known_units))))
         known.update((word, b"".join([known_units[unit] for unit in parts])) for word, parts in units.items())
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        # The ids of all words lie one after another in a single buffer; a text's are those from its first word to its last.
+        ids = pa.array([known[word] for word in distinct], pa.large_binary()).take(words.indices)
+        _, places, data = ids.buffers()
+        ends = np.frombuffer(places, np.int64)[split.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        return [bytes(data[a:b]) for a, b in zip(ends, ends[1:])]
 
     return encode
 
@@ -157,8 +189,8 @@ def _encoded(tokenizer: str, closing: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                rows = batch.slice(first, 1000)
+            for first in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(first, ROWS)
                 ids = [[] for _ in range(rows.num_rows)]
                 for parts in _parts([text or "" for text in rows.column(2).to_pylist()]):
                     for (i, _), found in zip(parts, encode([text for _, text in parts])):

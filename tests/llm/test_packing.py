@@ -47,6 +47,17 @@ def test_words_encoded_alone_give_the_ids_of_the_text(text, vocabulary, model):
     assert ids == model.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_letters_skip_the_text_rules(vocabulary, model, monkeypatch):
+    seen, together = [], packing._ids_together
+    monkeypatch.setattr(packing, "_loaded", {})
+    monkeypatch.setattr(packing, "_ids_together", lambda model, words: seen.extend(words) or together(model, words))
+    latin = "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
+    text = f"Été, WORD word! it's {latin} {latin.lower()}zZ x2"
+    ids = np.frombuffer(packing.encoder(vocabulary)([text])[0], "<u4").tolist()
+    assert ids == model.encode(text, add_special_tokens=False).ids
+    assert set(seen) - {""} == {",", "!", "it's", "x2"}
+
+
 def test_sequences_hold_all_documents(spark, documents, vocabulary, model, monkeypatch):
     monkeypatch.setattr(packing, "GROUP_CHARACTERS", 100_000)
     monkeypatch.setattr(packing, "PART_CHARACTERS", 1_000)
