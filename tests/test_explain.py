@@ -8,9 +8,12 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from stayline.config import MODEL_FEATURES, SPECIALISTS
-from stayline.operators.explain import Leaf, ScoreLayers, ensemble_shap, read_trees, score_shap
+from stayline.operators import explain
+from stayline.operators.explain import Leaf, ScoreLayers, ensemble_shap, read_trees, score_shap, tree_shap
+from stayline.plans.model_jobs import ensure_model
 
 
 def _expected(nodes, x, subset):
@@ -100,3 +103,27 @@ def test_a_specialist_with_a_negative_weight_turns_its_features_signs():
         assert high * weights[name] > 0 > missing * weights[name]
     p = 1 / (1 + np.exp(-np.array([1.0, -1.0])))
     assert np.allclose(phi.sum(axis=1) + base, 0.3 + sum(weights.values()) * p)
+
+
+def test_a_leaf_is_worked_out_once_per_combination_and_not_per_row(monkeypatch):
+    # made-up leaf for the test: three features, one of them tested twice
+    leaf = Leaf(0.7, [2, 0, 1], [[(0.5, True), (0.2, False)], [(0.4, False)], [(0.6, True)]],
+                np.array([0.3, 0.6, 0.5]))
+    x = np.random.default_rng(3).random((500, 3))
+    one_by_one = np.vstack([tree_shap(row[None], [leaf])[0] for row in x])
+    rows, path_shap = [], explain._path_shap
+    monkeypatch.setattr(explain, "_path_shap", lambda ones, leaf: rows.append(len(ones)) or path_shap(ones, leaf))
+    assert np.allclose(tree_shap(x, [leaf])[0], one_by_one, atol=1e-12)
+    assert rows == [2 ** 3]
+
+
+def test_exploded_reasons_compute_the_contributions_once(spark, sf0001):
+    model, path = ensure_model(spark, sf0001)
+    # made-up member for the test, with every feature missing
+    member = spark.createDataFrame([(1,)], "member_id long").select(
+        "member_id", *[F.lit(None).cast("double").alias(f) for f in MODEL_FEATURES])
+    explained = explain.attributions(member, model, path)
+    top = explained.select("member_id", explain.top_k(explain.reasons_array(explained)).alias("top"))
+    rows = top.select("member_id", F.posexplode("top"))
+    assert rows._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert rows.count() == 3
