@@ -7,6 +7,7 @@ from stayline.config import DEFAULT
 from stayline.operators import lifecycle
 from stayline.plans import model_jobs
 from stayline.plans.layers import Layers
+from stayline.plans.sample_jobs import build_samples, recent_branch_baselines
 from stayline.plans.score_jobs import scoring_features
 
 
@@ -22,6 +23,14 @@ def test_contracts_are_classified_once_for_scoring_training_and_averages(spark,
     assert len(calls) == 1
 
 
+def test_averages_from_stored_samples_equal_those_made_for_recent_samples(spark, sf0001):
+    lay = Layers(spark, sf0001)
+    build_samples(spark, sf0001, lay=lay)
+    assert "stable_samples" in vars(lay)
+    assert _sorted(recent_branch_baselines(lay, DEFAULT.cutoff)) == _sorted(
+        recent_branch_baselines(Layers(spark, sf0001), DEFAULT.cutoff))
+
+
 def test_layers_of_another_day_have_the_features_of_that_day(spark, sf0001):
     day = DEFAULT.cutoff - dt.timedelta(45)
     shared = model_jobs.shared_layers(spark, sf0001, DEFAULT).at(day)
